@@ -7,20 +7,20 @@ import os
 import pytest
 
 from tests.conftest import assert_same_rows, duck_connection, tables_dir
-from tidemark.plans import audit, audit_sql, replay, replay_sql, reports, reports_sql
+from tidemark.plans import audit, audit_sql, jobs, jobs_sql, replay, replay_sql, reports, reports_sql
 
-JOB_MODULES = (replay, audit, reports)
+JOB_MODULES = (replay, audit, reports, jobs)
 
 
 def _pairs():
     pairs = []
-    for mod in (replay_sql, audit_sql, reports_sql):
+    for mod in (replay_sql, audit_sql, reports_sql, jobs_sql):
         for const in sorted(dir(mod)):
             if const.endswith("_SQL"):
                 name = const[: -len("_SQL")].lower()
-                for jobs in JOB_MODULES:
-                    if hasattr(jobs, name):
-                        pairs.append((name, getattr(jobs, name), getattr(mod, const)))
+                for module in JOB_MODULES:
+                    if hasattr(module, name):
+                        pairs.append((name, getattr(module, name), getattr(mod, const)))
     return pairs
 
 
