@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.time import month_start
 from tidemark.operators.reports import PHONE, attach_centers
-from tidemark.session import broadcast_if_small
 
 NAME = "contact_center_name"
 
@@ -126,7 +125,8 @@ def longest_calls_per_center(star: DataFrame, k: int = 10) -> DataFrame:
         F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
     )
     cut = counts.withColumn("rank", (greater + 1).cast("int")).where(F.col("rank") <= k)
-    cut = broadcast_if_small(cut.select(F.col(NAME).alias("_name"), F.col("call_duration_minutes").alias("_d"), "rank"))
+    # At most k (centre, duration) pairs per centre: small, so Spark broadcasts it.
+    cut = cut.select(F.col(NAME).alias("_name"), F.col("call_duration_minutes").alias("_d"), "rank")
     calls = _phone_durations(star)
     joined = calls.join(
         cut,

@@ -33,7 +33,6 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.text import DELETE, IGNORED, UPSERT, action_kind, normalize_action
 from tidemark.sources.listing import CHANGE_FOLDER, change_period_of, change_table_of
-from tidemark.session import broadcast_if_small
 
 ACTION = "action"
 SOURCE_FILE = "source_file"
@@ -72,9 +71,7 @@ def change_feed(
     feed = changes.where(change_table_of(path, folder) == F.lit(table))
     data_cols = [c for c in changes.columns if c not in (ACTION, SOURCE_FILE)]
     if routes is not None:
-        headers = broadcast_if_small(
-            routes.select(F.col("path").alias("_feed_path"), F.col("header").alias("_feed_header"))
-        )
+        headers = routes.select(F.col("path").alias("_feed_path"), F.col("header").alias("_feed_header"))
         feed = feed.join(headers, feed[SOURCE_FILE] == headers["_feed_path"], "left")
         in_header = {c: F.coalesce(F.array_contains("_feed_header", c), F.lit(True)) for c in data_cols}
         feed = feed.select(
@@ -131,14 +128,16 @@ def replay(base: DataFrame, feed: DataFrame, key: str) -> DataFrame:
     """
     columns = _data_columns(base, feed)
     valid = valid_changes(feed)
-    last = valid.groupBy(F.col(key).alias(_KEY)).agg(F.max(PERIOD).alias(_LAST))
+    # Six-digit periods compare as integers the way they compare as text; an
+    # integer maximum runs as a hash aggregation.
+    last = valid.groupBy(F.col(key).alias(_KEY)).agg(F.max(F.col(PERIOD).cast("int")).alias(_LAST))
     upserts = valid.where(F.col("kind") == UPSERT).select(
         *[F.col(c) if c in feed.columns else F.lit(None).cast(base.schema[c].dataType).alias(c) for c in columns],
-        F.col(PERIOD).alias(_ROW_PERIOD),
+        F.col(PERIOD).cast("int").alias(_ROW_PERIOD),
     )
     base_rows = base.select(
         *[F.col(c) if c in base.columns else F.lit(None).cast(feed.schema[c].dataType).alias(c) for c in columns],
-        F.lit(None).cast("string").alias(_ROW_PERIOD),
+        F.lit(None).cast("int").alias(_ROW_PERIOD),
     )
     rows = base_rows.unionByName(upserts)
     joined = rows.join(last, _null_safe(rows, key, last, _KEY), "left")

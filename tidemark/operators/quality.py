@@ -248,10 +248,8 @@ def nonstandard_channels(state: DataFrame) -> DataFrame:
 
 def orphan_facts(state: DataFrame, centers: DataFrame, categories: DataFrame) -> DataFrame:
     """Fact rows whose centre or category id is null or matches no dimension key, per value."""
-    from tidemark.session import broadcast_if_small
-
     def orphans(dim_name: str, fact_col: str, dim: DataFrame, dim_col: str) -> DataFrame:
-        keys = broadcast_if_small(dim.select(F.col(dim_col).alias("_dim_key")).where("_dim_key is not null").distinct())
+        keys = dim.select(F.col(dim_col).alias("_dim_key")).where("_dim_key is not null").distinct()
         unmatched = state.join(keys, state[fact_col] == keys["_dim_key"], "left_anti")
         return unmatched.groupBy(F.lit(dim_name).alias("dimension"), F.col(fact_col).cast("string").alias("value")).agg(
             F.count("*").alias("rows")

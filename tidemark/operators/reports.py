@@ -1,8 +1,11 @@
 """Contact-centre reports over the current tables.
 
 All joins here attach small dimension tables (centres, categories) to the
-fact table; the dimensions are broadcast after a size check, so the fact
-table is never shuffled for them.  Distinct counts are planned as two-level
+fact table.  Spark broadcasts a join side only when its estimated size is
+under ``spark.sql.autoBroadcastJoinThreshold``, and adaptive execution checks
+the actual size again at run time; past the bound the join falls back to a
+shuffle join (with skewed partitions split).  The dimensions here are tiny,
+so the fact table is never shuffled for them.  Distinct counts are planned as two-level
 aggregations (first per group and id, then per group), which pre-aggregate
 map-side and so tolerate a hot centre or a hot id.
 """
@@ -13,7 +16,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import minutes_between_instants, minutes_between_wall_clock, month_start
-from tidemark.session import broadcast_if_small
 
 PHONE = "phone"
 UNKNOWN_DEPARTMENT = "Unknown"
@@ -27,13 +29,13 @@ def attach_centers(facts: DataFrame, centers: DataFrame) -> DataFrame:
     A centre id held by two centre rows doubles its facts, as a plain left
     join does.
     """
-    dim = broadcast_if_small(centers.select(F.col(CENTER_KEY).alias("_cc_id"), "contact_center_name"))
+    dim = centers.select(F.col(CENTER_KEY).alias("_cc_id"), "contact_center_name")
     return facts.join(dim, facts[CENTER_KEY] == dim["_cc_id"], "left").drop("_cc_id")
 
 
 def attach_departments(facts: DataFrame, categories: DataFrame) -> DataFrame:
     """Left-join the department on equal category ids, 'Unknown' when missing."""
-    dim = broadcast_if_small(categories.select(F.col(CATEGORY_KEY).alias("_cat_id"), "department"))
+    dim = categories.select(F.col(CATEGORY_KEY).alias("_cat_id"), "department")
     joined = facts.join(dim, facts[CATEGORY_KEY] == dim["_cat_id"], "left").drop("_cat_id")
     return joined.withColumn("department", F.coalesce(F.col("department"), F.lit(UNKNOWN_DEPARTMENT)))
 

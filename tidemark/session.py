@@ -1,4 +1,4 @@
-"""Session helpers: building a session, shared work folders and size-checked broadcasts."""
+"""Session helpers: building a session and shared work folders."""
 
 from __future__ import annotations
 
@@ -6,14 +6,10 @@ import logging
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 log = logging.getLogger("tidemark")
 
-# Dimension tables are broadcast only when they hold at most this many rows.
-BROADCAST_MAX_ROWS = 1_000_000
-
 
 def build_session(master: str | None = None, app_name: str = "tidemark", **conf: str) -> SparkSession:
     """A session with adaptive execution on and the web UI off.
@@ -57,13 +53,3 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder below the shared checkpoint root, unique per call."""
     return f"{checkpoint_root(spark)}/tidemark/{name}-{uuid.uuid4().hex[:12]}"
 
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
-
-    Beyond the bound the DataFrame is returned unchanged, so the join falls
-    back to a shuffle join (and adaptive execution may still broadcast it if
-    its runtime size turns out small).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
