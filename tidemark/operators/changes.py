@@ -15,13 +15,16 @@ matters.  That turns a period-by-period fold into one pass:
 
 1. aggregate valid change rows to ``(key, last period)``: a partial
    (map-side) aggregation, so a hot key costs one row per map task;
-2. union the base rows with the upsert rows and left-join the union to that
-   aggregate on the key, keeping base rows of untouched keys and upsert rows
-   of each key's last period.
-
-The base is scanned once and shuffled once.  Adaptive execution splits a
-skewed join partition (a hot key on the left side of a left join), so a key
-holding a large share of the rows does not land in a single task.
+2. keep the base rows whose key is not in that aggregate: a plain equi
+   anti-join on non-null keys (so a base stored bucketed by key joins
+   without being shuffled), then a broadcast anti-join against the at most
+   one aggregate row of the null key;
+3. add the upsert rows of each key's last period (a semi-join of the change
+   rows with the aggregate, null-safe).
+
+The base is scanned once and shuffled at most once.  Adaptive execution
+splits skewed join partitions, so a key holding a large share of the rows
+does not land in a single task.
 """
 
 from __future__ import annotations
@@ -44,6 +47,7 @@ FEED_COLUMNS = (ACTION, SOURCE_FILE, PERIOD)
 _KEY = "_replay_key"
 _LAST = "_replay_last"
 _ROW_PERIOD = "_replay_period"
+_NULL_TOUCHED = "_replay_null_touched"
 
 
 def require_action_column(changes: DataFrame, action: str = ACTION) -> None:
@@ -131,18 +135,23 @@ def replay(base: DataFrame, feed: DataFrame, key: str) -> DataFrame:
     # Six-digit periods compare as integers the way they compare as text; an
     # integer maximum runs as a hash aggregation.
     last = valid.groupBy(F.col(key).alias(_KEY)).agg(F.max(F.col(PERIOD).cast("int")).alias(_LAST))
-    upserts = valid.where(F.col("kind") == UPSERT).select(
-        *[F.col(c) if c in feed.columns else F.lit(None).cast(base.schema[c].dataType).alias(c) for c in columns],
-        F.col(PERIOD).cast("int").alias(_ROW_PERIOD),
+    touched = last.where(F.col(_KEY).isNotNull()).select(_KEY)
+    # The null key is one group of the aggregate, so this side has at most one row.
+    # The flag is computed from the key (not a literal) so the join stays an equi-join.
+    null_touched = F.broadcast(last.where(F.col(_KEY).isNull()).select(F.isnull(_KEY).alias(_NULL_TOUCHED)))
+    kept = base.join(touched, base[key] == touched[_KEY], "left_anti")
+    kept = kept.join(null_touched, F.isnull(kept[key]) == null_touched[_NULL_TOUCHED], "left_anti")
+    upserts = valid.where(F.col("kind") == UPSERT).withColumn(_ROW_PERIOD, F.col(PERIOD).cast("int"))
+    incoming = upserts.join(
+        last, upserts[key].eqNullSafe(last[_KEY]) & (upserts[_ROW_PERIOD] == last[_LAST]), "left_semi"
+    )
+    kept_rows = kept.select(
+        *[F.col(c) if c in base.columns else F.lit(None).cast(feed.schema[c].dataType).alias(c) for c in columns]
     )
-    base_rows = base.select(
-        *[F.col(c) if c in base.columns else F.lit(None).cast(feed.schema[c].dataType).alias(c) for c in columns],
-        F.lit(None).cast("int").alias(_ROW_PERIOD),
+    incoming_rows = incoming.select(
+        *[F.col(c) if c in feed.columns else F.lit(None).cast(base.schema[c].dataType).alias(c) for c in columns]
     )
-    rows = base_rows.unionByName(upserts)
-    joined = rows.join(last, _null_safe(rows, key, last, _KEY), "left")
-    keep = (F.col(_ROW_PERIOD).isNull() & F.col(_LAST).isNull()) | (F.col(_ROW_PERIOD) == F.col(_LAST))
-    return joined.where(keep).select(*columns)
+    return kept_rows.unionByName(incoming_rows)
 
 
 def apply_deletes(base: DataFrame, feed: DataFrame, key: str, period: str) -> DataFrame:
