@@ -196,3 +196,17 @@ def test_csv_landing_reads_each_file_by_its_header(spark):
     state = Counter(tuple(r) for r in CurrentTables(landing).raw("t").collect())
     assert state == Counter({("B", None, 2.5, "e"): 1, ("C", " pad ", None, None): 1, ("D", 'say "hi"', None, None): 1})
     assert read_csv_text(spark, f"{root}/initial/t.csv").columns == ["k", "v", "n"]
+
+
+def test_incremental_apply_on_a_bucketed_catalog_store(spark, small_landing):
+    from tidemark.plans.jobs import CatalogStateStore
+
+    landing = read_landed_tables(spark, small_landing)
+    store = CatalogStateStore(spark, "tidemark_test_state", "interactions", "interaction_id", buckets=4,
+                              location=fresh("state-db"))
+    store.write(CurrentTables(landing, periods="202502").raw("interactions"), "202502")
+    assert store.last_applied() == "202502"
+    result = apply_new_periods(landing, store)
+    assert store.last_applied() == "202503"
+    full = CurrentTables(landing).raw("interactions")
+    assert Counter(tuple(r) for r in result.collect()) == Counter(tuple(r) for r in full.collect())

@@ -187,40 +187,90 @@ def support_report_job(spark: SparkSession, tables_dir: str, db: str = DEFAULT_D
 
 # Incremental apply --------------------------------------------------------------
 
-def store_state(df: DataFrame, store_dir: str, period: str) -> DataFrame:
-    """Write a raw state as applied up to ``period``, then record ``period`` as applied.
+class PathStateStore:
+    """Raw states as Parquet folders ``state/upto=<period>`` plus an append-only record of applied periods.
 
-    The record is appended only after the state is written, so a stop in
+    A period is recorded only after its state is written, so a stop in
     between leaves the previous record in force and a rerun redoes the write.
     """
-    spark = df.sparkSession
-    path = f"{store_dir.rstrip('/')}/state/upto={period}"
-    df.write.mode("overwrite").parquet(path)
-    spark.createDataFrame([(period,)], "period string").write.mode("append").parquet(f"{store_dir.rstrip('/')}/_applied")
-    return spark.read.parquet(path)
 
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def last_applied(self) -> str | None:
+        rows = self.spark.read.parquet(f"{self.root}/_applied").agg(F.max("period").alias("p")).collect()
+        return rows[0].p if rows else None
+
+    def read(self, period: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/state/upto={period}")
+
+    def write(self, df: DataFrame, period: str) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{self.root}/state/upto={period}")
+        self.spark.createDataFrame([(period,)], "period string").write.mode("append").parquet(f"{self.root}/_applied")
+        return self.read(period)
+
+
+class CatalogStateStore(PathStateStore):
+    """Raw states as catalog tables ``<db>.<table>_upto_<period>``, optionally bucketed by key.
+
+    With ``buckets``, the next replay joins the stored state on its key without
+    shuffling it; only the new change rows move.  Bucketing pins each key to
+    one bucket, so leave it off when one key can hold a large share of the
+    rows: the shuffle join then lets adaptive execution split that key.
+    """
 
-def last_applied_period(spark: SparkSession, store_dir: str) -> str | None:
-    rows = spark.read.parquet(f"{store_dir.rstrip('/')}/_applied").agg(F.max("period").alias("p")).collect()
-    return rows[0].p if rows else None
+    def __init__(self, spark: SparkSession, db: str, table: str, key: str, buckets: int | None = None,
+                 location: str | None = None):
+        super().__init__(spark, "")
+        self.db, self.table, self.key, self.buckets = db, table, key, buckets
+        ensure_database(spark, db, location)
+
+    def _name(self, period: str) -> str:
+        return f"{self.db}.{self.table}_upto_{period}"
+
+    def last_applied(self) -> str | None:
+        if not self.spark.catalog.tableExists(f"{self.db}.{self.table}_applied"):
+            return None
+        return self.spark.table(f"{self.db}.{self.table}_applied").agg(F.max("period").alias("p")).collect()[0].p
+
+    def read(self, period: str) -> DataFrame:
+        return self.spark.table(self._name(period))
+
+    def write(self, df: DataFrame, period: str) -> DataFrame:
+        writer = df.write.mode("overwrite")
+        if self.buckets:
+            writer = writer.bucketBy(self.buckets, self.key)
+        writer.saveAsTable(self._name(period))
+        self.spark.createDataFrame([(period,)], "period string").write.mode("append").saveAsTable(
+            f"{self.db}.{self.table}_applied")
+        return self.read(period)
+
+
+def store_state(df: DataFrame, store_dir: str, period: str) -> DataFrame:
+    """Write a raw state as applied up to ``period`` into a folder store."""
+    return PathStateStore(df.sparkSession, store_dir).write(df, period)
 
 
-def apply_new_periods(landing: Landing, store_dir: str, table: str = "interactions") -> DataFrame:
+def apply_new_periods(landing: Landing, store, table: str = "interactions") -> DataFrame:
     """Apply only change files newer than the store's last applied period.
 
+    ``store`` is a folder (a :class:`PathStateStore` root) or a state store.
     Replacement is total, so replaying the newer periods on the stored state
     equals replaying every period on the snapshot.  With nothing newer the
     stored state is returned unchanged.
     """
     spark = landing.spark
-    last = last_applied_period(spark, store_dir)
-    stored = spark.read.parquet(f"{store_dir.rstrip('/')}/state/upto={last}")
+    if isinstance(store, str):
+        store = PathStateStore(spark, store)
+    last = store.last_applied()
+    stored = store.read(last)
     newer = sorted(r.period for r in landing.periods_of(table).where(F.col("period") > last).collect())
     if not newer:
         log.info("[%s] nothing newer than %s", table, last)
         return stored
     state = replay(stored, select_periods(landing.feed(table), after=last), landing.key(table))
-    return store_state(state, store_dir, newer[-1])
+    return store.write(state, newer[-1])
 
 
 def incremental_apply_new_periods(spark: SparkSession, tables_dir: str, seed_periods: str = "202502,202503") -> DataFrame:
