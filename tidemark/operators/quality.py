@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import DELETE, IGNORED, UPSERT, action_kind, normalize_action, strip_whitespace
-from tidemark.functions.time import local_wall_clock, minutes_between_instants, month_start
+from tidemark.functions.time import local_wall_clock, minutes_between_instants, month_start, parse_instant
 from tidemark.operators.changes import ACTION, PERIOD, SOURCE_FILE, valid_changes
 
 log = logging.getLogger("tidemark")
@@ -277,3 +277,22 @@ def dimension_name_collisions(centers: DataFrame) -> DataFrame:
         .where(F.col("center_ids") > 1)
         .select("contact_center_name", "center_ids", "ids")
     )
+
+
+def change_latency(feed: DataFrame, routes: DataFrame, start_column: str = "interaction_start") -> DataFrame:
+    """How long after the contact its change rows landed, per (period, kind).
+
+    The landing time of a row is its file's ``modified_at`` from the listing
+    (one row per file, so the join side stays small).  Rows without a start
+    time are left out.
+    """
+    files = routes.select(F.col("path").alias("_latency_path"), F.col("modified_at").alias("_landed_at"))
+    rows = valid_changes(feed).where(F.col(start_column).isNotNull())
+    joined = rows.join(files, rows[SOURCE_FILE] == files["_latency_path"], "inner")
+    days = (F.unix_micros("_landed_at") - F.unix_micros(parse_instant(F.col(start_column)))) / F.lit(86_400_000_000.0)
+    return joined.groupBy(PERIOD, "kind").agg(
+        F.count("*").alias("rows"),
+        F.avg(days).alias("avg_days_late"),
+        F.max(days).alias("max_days_late"),
+        F.count_if(days > 30).alias("rows_over_30_days"),
+    )

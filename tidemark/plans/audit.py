@@ -92,6 +92,12 @@ def changes_to_closed_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     return q.changes_to_closed_months(_landing(spark, tables_dir).feed(INTERACTIONS), KEY)
 
 
+def change_latency_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days from contact start to the landing of its change file, per period and kind of action."""
+    landing = _landing(spark, tables_dir)
+    return q.change_latency(landing.feed(INTERACTIONS), landing.routes)
+
+
 def exact_duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole rows repeated within the snapshot or within one change file."""
     landing = _landing(spark, tables_dir)

@@ -195,3 +195,15 @@ MONTH_SHIFT_ROWS_SQL = f"""SELECT * FROM (
          date_trunc('month', {eastern('interaction_start')})::DATE AS eastern_month
   FROM interactions WHERE interaction_start IS NOT NULL
 ) WHERE utc_month <> eastern_month"""
+
+CHANGE_LATENCY_BY_PERIOD_SQL = f"""WITH {_FEED},
+rows AS (
+  SELECT f.period,
+         CASE WHEN f.act IN ('add', 'update') THEN 'upsert' ELSE 'delete' END AS kind,
+         epoch(l.modified_at - {instant('f.interaction_start')}) / 86400.0 AS days
+  FROM feed f JOIN landing_files l ON l.path = f.source_file
+  WHERE f.act IN ('add', 'update', 'delete') AND f.interaction_start IS NOT NULL
+)
+SELECT period, kind, count(*)::BIGINT AS rows, avg(days) AS avg_days_late, max(days) AS max_days_late,
+       count(*) FILTER (WHERE days > 30)::BIGINT AS rows_over_30_days
+FROM rows GROUP BY 1, 2"""

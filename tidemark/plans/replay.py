@@ -80,16 +80,21 @@ def replay_table_set(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validation_report(landing: Landing, periods=None) -> DataFrame:
-    """Per table with change files and per applied period: row count, null keys, repeated keys."""
-    current = CurrentTables(landing, periods=periods)
+    """Per table with change files and per applied period: row count, null keys, repeated keys.
+
+    ``periods`` is an already parsed list (or None for every period); missing
+    periods are reported where the list is parsed, not here.
+    """
     parts = []
     for t in landing.tables:
         if not landing.has_changes(t):
             continue
         listed = landing.periods_of(t)
-        if current.periods is not None:
-            listed = listed.where(F.col("period").isin(*current.periods))
-        report = q.replay_validation(landing.snapshots[t], current.feed(t), landing.key(t), listed)
+        feed = landing.feed(t)
+        if periods is not None:
+            listed = listed.where(F.col("period").isin(*periods))
+            feed = ch.select_periods(feed, periods)
+        report = q.replay_validation(landing.snapshots[t], feed, landing.key(t), listed)
         parts.append(report.select(F.lit(t).alias("table_name"), "*"))
     out = parts[0]
     for p in parts[1:]:
