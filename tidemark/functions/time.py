@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 # The zone the reports use: US Eastern with daylight saving (not the fixed "EST").
 EASTERN = "America/New_York"
 
-_TIME_TEXT = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2}(?:\.\d+)?)(Z|[+-]\d{2}:?\d{2})?$"
+# A trailing zone: 'Z' or an offset such as '+02:00', '-0500'.
+_OFFSET = r"(Z|[+-][0-9]{2}:?[0-9]{2})$"
 
 
 def _col(c: Column | str) -> Column:
@@ -42,13 +43,15 @@ def _offset_minutes(offset: Column) -> Column:
 
 
 def utc_wall_clock(text: Column | str) -> Column:
-    """UTC wall-clock time (``timestamp_ntz``) of a time text; null stays null."""
+    """UTC wall-clock time (``timestamp_ntz``) of a time text; null stays null.
+
+    The zone suffix is cut off and applied as minutes; the rest is cast, which
+    raises on text that is not a date and time.
+    """
     t = _col(text)
-    wall_text = F.concat_ws(" ", F.regexp_extract(t, _TIME_TEXT, 1), F.regexp_extract(t, _TIME_TEXT, 2))
-    # Text that does not match keeps its own value, so the cast below raises on it.
-    wall = F.when(t.rlike(_TIME_TEXT), wall_text).otherwise(t).cast("timestamp_ntz")
-    offset = _offset_minutes(F.regexp_extract(t, _TIME_TEXT, 3))
-    return F.when(t.isNotNull(), wall - F.make_dt_interval(F.lit(0), F.lit(0), offset))
+    wall = F.translate(F.regexp_replace(t, _OFFSET, ""), "T", " ").cast("timestamp_ntz")
+    offset = F.regexp_extract(t, _OFFSET, 0)
+    return wall - F.make_dt_interval(F.lit(0), F.lit(0), _offset_minutes(offset))
 
 
 def local_wall_clock(text: Column | str, zone: str = EASTERN) -> Column:
@@ -59,8 +62,7 @@ def local_wall_clock(text: Column | str, zone: str = EASTERN) -> Column:
 def parse_instant(text: Column | str) -> Column:
     """The instant (``timestamp``) a time text names; text without an offset is UTC."""
     t = _col(text)
-    has_offset = t.rlike(r"(Z|[+-]\d{2}:?\d{2})$")
-    return F.when(has_offset, t).otherwise(F.concat(t, F.lit("Z"))).cast("timestamp")
+    return F.when(t.rlike(_OFFSET), t).otherwise(F.concat(t, F.lit("Z"))).cast("timestamp")
 
 
 def month_start(ts: Column | str) -> Column:

@@ -59,32 +59,30 @@ def require_action_column(changes: DataFrame, action: str = ACTION) -> None:
 def change_feed(
     changes: DataFrame,
     table: str,
-    routes: DataFrame | None = None,
+    headers: dict[str, list[str] | None] | None = None,
     folder: str = CHANGE_FOLDER,
 ) -> DataFrame:
     """Change rows of one table, tagged with ``period`` and a normalised ``action``.
 
     ``changes`` holds raw change rows with ``source_file`` (the file's path in
     the landing folder) and the free-text ``action``.  Rows are kept when their
-    file routes to ``table``.  When ``routes`` (path, header) is given, a
-    column missing from a file's header is null in that file's rows, so files
-    are matched to columns by name whatever their header order.
+    file routes to ``table``.  ``headers`` maps change-file paths to their
+    header; a column missing from a file's header is null in that file's rows,
+    so files are matched to columns by name whatever their header order.  The
+    mask is a plain expression over ``source_file`` (one entry per file), so it
+    needs no join.
     """
     require_action_column(changes)
     path = F.col(SOURCE_FILE)
     feed = changes.where(change_table_of(path, folder) == F.lit(table))
     data_cols = [c for c in changes.columns if c not in (ACTION, SOURCE_FILE)]
-    if routes is not None:
-        headers = routes.select(F.col("path").alias("_feed_path"), F.col("header").alias("_feed_header"))
-        feed = feed.join(headers, feed[SOURCE_FILE] == headers["_feed_path"], "left")
-        in_header = {c: F.coalesce(F.array_contains("_feed_header", c), F.lit(True)) for c in data_cols}
-        feed = feed.select(
-            *[F.when(in_header[c], F.col(c)).alias(c) for c in data_cols],
-            F.col(ACTION),
-            F.col(SOURCE_FILE),
-        )
+
+    def value(c: str) -> Column:
+        lacking = sorted(p for p, h in (headers or {}).items() if h is not None and c not in h)
+        return F.when(~path.isin(*lacking), F.col(c)).alias(c) if lacking else F.col(c)
+
     return feed.select(
-        *[F.col(c) for c in data_cols],
+        *[value(c) for c in data_cols],
         F.col(SOURCE_FILE),
         change_period_of(path, folder).alias(PERIOD),
         normalize_action(F.col(ACTION)).alias(ACTION),

@@ -32,6 +32,8 @@ class CurrentTables:
         self.zone = zone
         self.up_to = up_to
         self.periods = None if periods is None else parse_period_list(periods)
+        self._raw: dict[str, DataFrame] = {}
+        self._clean: dict[str, DataFrame] = {}
         if self.periods is not None:
             available = set(landing.periods)
             for p in self.periods:
@@ -46,14 +48,19 @@ class CurrentTables:
 
     def raw(self, table: str) -> DataFrame:
         """Replayed state with values as given (text times, text ratings)."""
-        snapshot = self.landing.snapshots[table]
-        if not self.landing.has_changes(table):
-            return snapshot
-        return replay(snapshot, self.feed(table), self.key(table))
+        if table not in self._raw:
+            snapshot = self.landing.snapshots[table]
+            if self.landing.has_changes(table):
+                self._raw[table] = replay(snapshot, self.feed(table), self.key(table))
+            else:
+                self._raw[table] = snapshot
+        return self._raw[table]
 
     def clean(self, table: str) -> DataFrame:
         """Replayed state with local times and numeric ratings."""
-        return clean_table(self.raw(table), table, self.zone)
+        if table not in self._clean:
+            self._clean[table] = clean_table(self.raw(table), table, self.zone)
+        return self._clean[table]
 
     def all_clean(self) -> dict[str, DataFrame]:
         return {t: self.clean(t) for t in self.landing.tables}

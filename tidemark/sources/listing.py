@@ -53,18 +53,22 @@ def snapshot_files(listing: DataFrame, folder: str = SNAPSHOT_FOLDER) -> DataFra
     )
 
 
+def listed_period_of(path: Column, folder: str = CHANGE_FOLDER) -> Column:
+    """Period of any file directly in the change folder whose stem ends in six digits, else null."""
+    stem = F.regexp_extract(path, _direct_csv(folder), 1)
+    period = F.regexp_extract(stem, r"([0-9]{6})$", 1)
+    return F.when(path.rlike(_direct_csv(folder)) & (period != ""), period)
+
+
 def discover_periods(listing: DataFrame, folder: str = CHANGE_FOLDER) -> DataFrame:
     """Distinct periods of the change folder, from files of any table, known or not.
 
     A file counts when it lies directly in the folder, ends in exactly
     ``.csv`` and its stem ends in six digits.
     """
-    stem = F.regexp_extract(F.col("path"), _direct_csv(folder), 1)
-    period = F.regexp_extract(stem, r"([0-9]{6})$", 1)
     return (
-        listing.where(F.col("path").rlike(_direct_csv(folder)))
-        .select(period.alias("period"))
-        .where(F.col("period") != "")
+        listing.select(listed_period_of(F.col("path"), folder).alias("period"))
+        .where(F.col("period").isNotNull())
         .distinct()
     )
 
