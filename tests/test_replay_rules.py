@@ -193,3 +193,43 @@ def test_key_change_log_outcomes(spark):
     assert got[("Z", "202502")] == (0, 1, "no_op")
     assert got[(None, "202503")] == (0, 1, "deleted")
     assert ("E", "202502") not in got
+
+
+def test_hot_key_replay_with_skew_splitting(spark):
+    import contextlib
+    import io
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1024",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    }
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        rng = random.Random(3)
+        # A third of the base rows share key H, and many rows have no key.
+        base_rows = [("H", f"h{i}") for i in range(400)] + [(None, f"n{i}") for i in range(200)]
+        base_rows += [(f"K{i}", f"v{i}") for i in range(600)]
+        changes = [("202502", "H", f"u{i}", "update") for i in range(50)]
+        changes += [("202503", rng.choice(["K1", "K2", None, "Z"]), f"c{i}", rng.choice(["add", "delete", "noop"]))
+                    for i in range(60)]
+        base = spark.createDataFrame(base_rows, SCHEMA).repartition(8)
+        feed = feed_of(spark, changes)
+        out = ch.replay(base, feed, "k")
+        assert bag(out) == fold(base_rows, changes, ["202502", "202503"])
+        plan = io.StringIO()
+        with contextlib.redirect_stdout(plan):
+            out.explain()
+        assert "SortMergeJoin(skew=true)" in plan.getvalue()
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)

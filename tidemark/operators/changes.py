@@ -48,6 +48,7 @@ _KEY = "_replay_key"
 _LAST = "_replay_last"
 _ROW_PERIOD = "_replay_period"
 _NULL_TOUCHED = "_replay_null_touched"
+_KEY_HASH = "_replay_key_hash"
 
 
 def require_action_column(changes: DataFrame, action: str = ACTION) -> None:
@@ -122,22 +123,34 @@ def _null_safe(left: DataFrame, left_key: str, right: DataFrame, right_key: str)
     return left[left_key].eqNullSafe(right[right_key])
 
 
-def replay(base: DataFrame, feed: DataFrame, key: str) -> DataFrame:
+def replay(base: DataFrame, feed: DataFrame, key: str, co_partitioned: bool = False) -> DataFrame:
     """Apply every period of ``feed`` to ``base`` by the replay rule, in one pass.
 
     Output columns: the base's, then columns only the change files carry
     (null for base rows).
+
+    By default both sides of the base join are shuffled, so adaptive
+    execution can split a base partition holding a hot key.  With
+    ``co_partitioned`` the join uses the key alone, so a base already
+    partitioned or bucketed by the key is joined where it lies.
     """
     columns = _data_columns(base, feed)
     valid = valid_changes(feed)
     # Six-digit periods compare as integers the way they compare as text; an
     # integer maximum runs as a hash aggregation.
     last = valid.groupBy(F.col(key).alias(_KEY)).agg(F.max(F.col(PERIOD).cast("int")).alias(_LAST))
-    touched = last.where(F.col(_KEY).isNotNull()).select(_KEY)
+    # A second join key (a hash of the key, computed on both sides) keeps the
+    # join from reusing the aggregate's partitioning, so both sides reach the
+    # join through a shuffle stage: adaptive execution needs that before it
+    # can split a base partition holding a hot key.
+    touched = last.where(F.col(_KEY).isNotNull()).select(_KEY, F.xxhash64(_KEY).alias(_KEY_HASH))
+    on = base[key] == touched[_KEY]
+    if not co_partitioned:
+        on = on & (F.xxhash64(base[key]) == touched[_KEY_HASH])
     # The null key is one group of the aggregate, so this side has at most one row.
     # The flag is computed from the key (not a literal) so the join stays an equi-join.
     null_touched = F.broadcast(last.where(F.col(_KEY).isNull()).select(F.isnull(_KEY).alias(_NULL_TOUCHED)))
-    kept = base.join(touched, base[key] == touched[_KEY], "left_anti")
+    kept = base.join(touched, on, "left_anti")
     kept = kept.join(null_touched, F.isnull(kept[key]) == null_touched[_NULL_TOUCHED], "left_anti")
     upserts = valid.where(F.col("kind") == UPSERT).withColumn(_ROW_PERIOD, F.col(PERIOD).cast("int"))
     incoming = upserts.join(

@@ -269,7 +269,8 @@ def apply_new_periods(landing: Landing, store, table: str = "interactions") -> D
     if not newer:
         log.info("[%s] nothing newer than %s", table, last)
         return stored
-    state = replay(stored, select_periods(landing.feed(table), after=last), landing.key(table))
+    bucketed = bool(getattr(store, "buckets", None))
+    state = replay(stored, select_periods(landing.feed(table), after=last), landing.key(table), co_partitioned=bucketed)
     return store.write(state, newer[-1])
 
 
