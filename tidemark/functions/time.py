@@ -5,12 +5,15 @@ Interaction times arrive as text naming an instant: ``YYYY-MM-DD HH:MM:SS``
 ``-hh:mm`` offset.  Every function here gives the same answer whatever the
 session time zone is:
 
-* :func:`utc_wall_clock` applies the offset arithmetically on
-  ``timestamp_ntz`` values, so no session zone is involved;
-* :func:`local_wall_clock` then converts UTC wall-clock time to a named zone
-  with ``convert_timezone``, which follows daylight saving;
-* :func:`parse_instant` gives a ``timestamp`` (an instant) by making the offset
-  explicit before the cast.
+* :func:`parse_instant` gives a ``timestamp`` (an instant) by making the
+  offset explicit (``Z`` when absent) before Spark's own cast;
+* :func:`local_wall_clock` shifts that instant by the zone's offset at that
+  instant with ``from_utc_timestamp`` (daylight saving observed) and reads
+  the result as ``timestamp_ntz`` by interval arithmetic from the epoch;
+* :func:`utc_wall_clock` does the same without the shift.
+
+All of it runs as built-in expressions inside whole-stage code generation;
+the zone is resolved once per task, not per row.
 
 Text that does not parse raises under ANSI mode (Spark's default), as a bad
 time in the input should stop the job rather than turn into a null.
@@ -24,45 +27,46 @@ from pyspark.sql import functions as F
 # The zone the reports use: US Eastern with daylight saving (not the fixed "EST").
 EASTERN = "America/New_York"
 
-# A trailing zone: 'Z' or an offset such as '+02:00', '-0500'.
-_OFFSET = r"(Z|[+-][0-9]{2}:?[0-9]{2})$"
+_EPOCH = "1970-01-01 00:00:00"
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _offset_minutes(offset: Column) -> Column:
-    digits = F.regexp_replace(offset, ":", "")
-    magnitude = F.substring(digits, 2, 2).cast("int") * 60 + F.substring(digits, 4, 2).cast("int")
-    return (
-        F.when(offset.isin("", "Z"), F.lit(0))
-        .when(F.substring(offset, 1, 1) == "-", -magnitude)
-        .otherwise(magnitude)
-    )
+def _has_zone(t: Column) -> Column:
+    """Text ends in 'Z' or an offset such as '+02:00' / '-0500' (plain string tests, no regex)."""
+    return t.endswith("Z") | F.substring(t, -6, 1).isin("+", "-") | F.substring(t, -5, 1).isin("+", "-")
 
 
-def utc_wall_clock(text: Column | str) -> Column:
-    """UTC wall-clock time (``timestamp_ntz``) of a time text; null stays null.
+def parse_instant(text: Column | str) -> Column:
+    """The instant (``timestamp``) a time text names; text without an offset is UTC.
 
-    The zone suffix is cut off and applied as minutes; the rest is cast, which
-    raises on text that is not a date and time.
+    The offset is made explicit before Spark's own cast, so the session zone
+    never applies; text that is not a date and time raises.
     """
     t = _col(text)
-    wall = F.translate(F.regexp_replace(t, _OFFSET, ""), "T", " ").cast("timestamp_ntz")
-    offset = F.regexp_extract(t, _OFFSET, 0)
-    return wall - F.make_dt_interval(F.lit(0), F.lit(0), _offset_minutes(offset))
+    return F.when(_has_zone(t), t).otherwise(F.concat(t, F.lit("Z"))).cast("timestamp")
 
 
-def local_wall_clock(text: Column | str, zone: str = EASTERN) -> Column:
-    """Wall-clock time in ``zone`` (``timestamp_ntz``) at the instant a time text names."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall_clock(text))
+def _wall_clock_of_micros(micros: Column) -> Column:
+    """``timestamp_ntz`` whose wall-clock reading is the given microseconds after the epoch."""
+    seconds = (micros.cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
+    return F.lit(_EPOCH).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
 
 
-def parse_instant(text: Column | str) -> Column:
-    """The instant (``timestamp``) a time text names; text without an offset is UTC."""
-    t = _col(text)
-    return F.when(t.rlike(_OFFSET), t).otherwise(F.concat(t, F.lit("Z"))).cast("timestamp")
+def utc_wall_clock(text: Column | str) -> Column:
+    """UTC wall-clock time (``timestamp_ntz``) of a time text; null stays null."""
+    return _wall_clock_of_micros(F.unix_micros(parse_instant(text)))
+
+
+def local_wall_clock(text: Column | str, zone: str = EASTERN) -> Column:
+    """Wall-clock time in ``zone`` (``timestamp_ntz``) at the instant a time text names.
+
+    ``from_utc_timestamp`` shifts the instant by the zone's offset at that
+    instant (daylight saving observed) without reference to the session zone.
+    """
+    return _wall_clock_of_micros(F.unix_micros(F.from_utc_timestamp(parse_instant(text), zone)))
 
 
 def month_start(ts: Column | str) -> Column:
