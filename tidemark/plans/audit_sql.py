@@ -80,7 +80,7 @@ FILE_ARRIVAL_ORDER_SQL = f"""WITH r AS (
     AND regexp_extract(path, {_CHANGE_FILE}, 1) IN (
       SELECT regexp_extract(path, {_SNAPSHOT_FILE}, 1) FROM landing_files WHERE regexp_matches(path, {_SNAPSHOT_FILE}))
 )
-SELECT f.table_name, f.path, f.period, f.modified_at, min(g.period) AS later_period
+SELECT f.table_name, f.path, f.period, timezone('UTC', f.modified_at) AS modified_at, min(g.period) AS later_period
 FROM r f JOIN r g ON g.table_name = f.table_name AND g.period > f.period AND g.modified_at < f.modified_at
 GROUP BY 1, 2, 3, 4"""
 
@@ -185,7 +185,11 @@ WHERE channel = 'phone' AND call_duration_minutes IS NOT NULL AND interaction_st
 
 LOCALIZE_TIMESTAMPS_SQL = "SELECT interaction_id, " + ", ".join(f"{eastern(c)} AS {c}" for c in TIME_COLUMNS) + " FROM interactions"
 
-PARSE_UTC_INSTANTS_SQL = "SELECT interaction_id, " + ", ".join(f"{instant(c)} AS {c}" for c in TIME_COLUMNS) + " FROM interactions"
+# Instants are given as UTC timestamps without zone, the form Spark's collected instants take in a UTC process.
+PARSE_UTC_INSTANTS_SQL = (
+    "SELECT interaction_id, " + ", ".join(f"timezone('UTC', {instant(c)}) AS {c}" for c in TIME_COLUMNS)
+    + " FROM interactions"
+)
 
 COERCE_RATINGS_SQL = f"""SELECT interaction_id, satisfaction_rating AS rating_text, {rating('satisfaction_rating')} AS satisfaction_rating
 FROM interactions"""
