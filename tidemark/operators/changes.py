@@ -62,6 +62,7 @@ def change_feed(
     table: str,
     headers: dict[str, list[str] | None] | None = None,
     folder: str = CHANGE_FOLDER,
+    files: list[str] | None = None,
 ) -> DataFrame:
     """Change rows of one table, tagged with ``period`` and a normalised ``action``.
 
@@ -71,10 +72,14 @@ def change_feed(
     header; a column missing from a file's header is null in that file's rows,
     so files are matched to columns by name whatever their header order.  The
     mask is a plain expression over ``source_file`` (one entry per file), so it
-    needs no join.
+    needs no join.  ``files`` (the table's change files from the listing)
+    becomes an ``IN`` filter on ``source_file``, which reaches the scan as a
+    pushed filter and prunes partitions of a change table partitioned by file.
     """
     require_action_column(changes)
     path = F.col(SOURCE_FILE)
+    if files is not None:
+        changes = changes.where(path.isin(*files))
     feed = changes.where(change_table_of(path, folder) == F.lit(table))
     data_cols = [c for c in changes.columns if c not in (ACTION, SOURCE_FILE)]
 

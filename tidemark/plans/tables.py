@@ -41,7 +41,12 @@ class CurrentTables:
                     log.warning("No change files found for %s, skipping", p)
 
     def feed(self, table: str) -> DataFrame:
-        return select_periods(self.landing.feed(table), self.periods, up_to=self.up_to)
+        feed = self.landing.feed(table)
+        if self.periods is not None or self.up_to is not None:
+            # Selecting periods is selecting files: a pushed-down filter on source_file.
+            paths = self.landing.paths_of(table, self.periods, up_to=self.up_to)
+            feed = feed.where(F.col("source_file").isin(*paths))
+        return select_periods(feed, self.periods, up_to=self.up_to)
 
     def key(self, table: str) -> str:
         return self.landing.key(table)

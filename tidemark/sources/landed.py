@@ -132,6 +132,15 @@ class Landing:
     def change_files(self, table: str) -> list[ListedFile]:
         return sorted((f for f in self.files if f.table == table), key=lambda f: (f.period, f.path))
 
+    def paths_of(self, table: str, periods=None, up_to: str | None = None, after: str | None = None) -> list[str]:
+        """Change-file paths of ``table`` for the listed periods, periods ``<= up_to`` or ``> after``."""
+        return [
+            f.path for f in self.change_files(table)
+            if (periods is None or f.period in periods)
+            and (up_to is None or f.period <= up_to)
+            and (after is None or f.period > after)
+        ]
+
     def periods_of(self, table: str) -> DataFrame:
         """Periods with a change file for ``table``, header-only files included."""
         periods = sorted({f.period for f in self.change_files(table)})
@@ -143,8 +152,11 @@ class Landing:
     def feed(self, table: str) -> DataFrame:
         """The table's change rows, routed, aligned by header, with period and action."""
         if table not in self._feeds:
-            headers = {f.path: list(f.header) if f.header is not None else None for f in self.change_files(table)}
-            self._feeds[table] = change_feed(self.change_rows[table], table, headers, self.change_folder)
+            files = self.change_files(table)
+            headers = {f.path: list(f.header) if f.header is not None else None for f in files}
+            self._feeds[table] = change_feed(
+                self.change_rows[table], table, headers, self.change_folder, [f.path for f in files]
+            )
         return self._feeds[table]
 
 
