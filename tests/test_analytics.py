@@ -72,6 +72,7 @@ def test_forecast_matches_least_squares(spark):
 
 
 def test_top_calls_keep_ties_at_the_cut(spark):
+    # Calls made up for the test.
     facts = spark.createDataFrame(
         [(f"I{i}", "phone", "CC1", d) for i, d in enumerate([9, 9, 8, 8, 8, 7, 1])] + [("J", "phone", None, 5)],
         "interaction_id string, channel string, contact_center_id string, call_duration_minutes long",

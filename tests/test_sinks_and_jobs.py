@@ -56,7 +56,7 @@ def test_unknown_format_is_rejected_before_work(spark):
 
 
 def write_landing(spark, root: str) -> None:
-    """A tiny landed-table folder: two snapshots, change rows and the listing."""
+    """A tiny landed-table folder: two snapshots, change rows and the listing (all made up for the test)."""
     interactions = [
         (1, "phone", "CC1", 1, "2025-01-15 15:00:00", "2025-01-15 15:00:00", "2025-01-15 15:10:00", "2025-01-15 15:15:00", 15, "5", "a"),
         (2, "chat", "CC2", 2, "2025-02-01 03:00:00", "2025-02-01 03:00:00", "2025-02-01 03:05:00", "2025-02-01 03:05:00", 0, None, None),

@@ -11,6 +11,7 @@ from tidemark.operators import changes as ch
 from tidemark.operators import quality as q
 from tidemark.streaming.changes import ChangeActivitySink, StreamingReplay, change_file_stream, start_quarantine
 
+# Keys, values and change files below are made up for the test.
 SCHEMA = "k string, action string, v string, source_file string"
 BASE = [("A", "a0"), ("B", "b0"), ("B", "b1"), ("C", "c0"), (None, "n0")]
 # Rows of three monthly change files for table t; the 202503 file lands before 202502.

@@ -80,6 +80,7 @@ def test_cents_are_floored_exactly(spark):
     assert got == [Decimal("12.72"), Decimal("1.15"), Decimal("6.66"), Decimal("-3.50"), None, None]
 
 
+# Centres, categories and interactions made up for the test.
 CENTERS = [("CC1", "North"), ("CC2", "South")]
 CATEGORIES = [("K1", "Billing"), ("K2", None)]
 FACTS = [
