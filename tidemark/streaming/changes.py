@@ -22,6 +22,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -55,7 +56,8 @@ class VersionedStore:
     def committed_before(self, version: int | None = None) -> int | None:
         try:
             log_df = self.spark.read.parquet(f"{self.root}/_commits")
-        except Exception:
+        except AnalysisException:
+            # No batch has been committed yet.
             return None
         if version is not None:
             log_df = log_df.where(F.col("version") < version)
