@@ -28,13 +28,12 @@ log = logging.getLogger("tidemark")
 _K = "_check_key"
 
 
-def key_profile(df: DataFrame, key: str) -> DataFrame:
-    """One row: ``row_count``, ``null_keys`` (rows with a null key), ``duplicate_keys``.
+def key_counts(df: DataFrame, key: str) -> DataFrame:
+    """Rows per key value (null as one value): a map-side pre-aggregation."""
+    return df.groupBy(F.col(key).alias(_K)).agg(F.count("*").alias("_n"))
 
-    ``duplicate_keys`` counts key values, null counted as one value, held by
-    more than one row.  Counting per key first is a map-side pre-aggregation.
-    """
-    per_key = df.groupBy(F.col(key).alias(_K)).agg(F.count("*").alias("_n"))
+
+def profile_of_counts(per_key: DataFrame) -> DataFrame:
     return per_key.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("row_count"),
         F.coalesce(F.sum(F.when(F.col(_K).isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("null_keys"),
@@ -42,6 +41,15 @@ def key_profile(df: DataFrame, key: str) -> DataFrame:
     )
 
 
+def key_profile(df: DataFrame, key: str) -> DataFrame:
+    """One row: ``row_count``, ``null_keys`` (rows with a null key), ``duplicate_keys``.
+
+    ``duplicate_keys`` counts key values, null counted as one value, held by
+    more than one row.  Counting per key first is a map-side pre-aggregation.
+    """
+    return profile_of_counts(key_counts(df, key))
+
+
 def table_profiles(tables: dict[str, DataFrame], keys: dict[str, str]) -> DataFrame:
     """``key_profile`` of several tables, one row per table with ``table_name`` first."""
     parts = [key_profile(df, keys[name]).select(F.lit(name).alias("table_name"), "*") for name, df in tables.items()]
@@ -138,17 +146,16 @@ def changes_to_closed_months(feed: DataFrame, key: str, start_column: str = "int
     )
 
 
-def _key_period_steps(base: DataFrame, feed: DataFrame, key: str) -> DataFrame:
+def _key_period_steps(base_counts: DataFrame, feed: DataFrame, key: str) -> DataFrame:
     """Per touched (key, period): upserts, deletes, and the key's row count before the period."""
-    touched = valid_changes(feed).groupBy(F.col(key).alias(_K), F.col(PERIOD)).agg(
+    touched = valid_changes(feed).groupBy(F.col(key).alias("_touched_key"), F.col(PERIOD)).agg(
         F.count_if(F.col("kind") == UPSERT).alias("upserts"),
         F.count_if(F.col("kind") == DELETE).alias("deletes"),
     )
-    base_counts = base.groupBy(F.col(key).alias("_base_key")).agg(F.count("*").alias("_base_rows"))
-    joined = touched.join(base_counts, touched[_K].eqNullSafe(base_counts["_base_key"]), "left")
-    w = Window.partitionBy(_K).orderBy(PERIOD)
-    before = F.coalesce(F.lag("upserts").over(w), F.col("_base_rows"), F.lit(0))
-    return joined.select(_K, PERIOD, "upserts", "deletes", before.alias("rows_before"))
+    joined = touched.join(base_counts, touched["_touched_key"].eqNullSafe(base_counts[_K]), "left")
+    w = Window.partitionBy("_touched_key").orderBy(PERIOD)
+    before = F.coalesce(F.lag("upserts").over(w), F.col("_n"), F.lit(0))
+    return joined.select(F.col("_touched_key").alias(_K), PERIOD, "upserts", "deletes", before.alias("rows_before"))
 
 
 def replay_validation(base: DataFrame, feed: DataFrame, key: str, periods: DataFrame) -> DataFrame:
@@ -158,14 +165,15 @@ def replay_validation(base: DataFrame, feed: DataFrame, key: str, periods: DataF
     whose file holds no valid row (or no row at all) repeat the previous
     figures.
     """
-    steps = _key_period_steps(base, feed, key)
+    base_counts = key_counts(base, key)
+    steps = _key_period_steps(base_counts, feed, key)
     is_null = F.col(_K).isNull()
     delta = steps.groupBy(PERIOD).agg(
         F.sum(F.col("upserts") - F.col("rows_before")).alias("_d_rows"),
         F.sum(F.when(is_null, F.col("upserts") - F.col("rows_before")).otherwise(0)).alias("_d_null"),
         F.sum((F.col("upserts") > 1).cast("int") - (F.col("rows_before") > 1).cast("int")).alias("_d_dup"),
     )
-    start = key_profile(base, key).select(
+    start = profile_of_counts(base_counts).select(
         F.lit("").alias(PERIOD),
         F.col("row_count").alias("_d_rows"),
         F.col("null_keys").alias("_d_null"),
@@ -189,7 +197,7 @@ def replay_validation(base: DataFrame, feed: DataFrame, key: str, periods: DataF
 
 def key_change_log(base: DataFrame, feed: DataFrame, key: str) -> DataFrame:
     """What each period did to each key it touched: replaced, inserted, deleted or no-op."""
-    steps = _key_period_steps(base, feed, key)
+    steps = _key_period_steps(key_counts(base, key), feed, key)
     held = F.col("rows_before") > 0
     upserted = F.col("upserts") > 0
     outcome = (
