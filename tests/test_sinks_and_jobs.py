@@ -210,3 +210,14 @@ def test_incremental_apply_on_a_bucketed_catalog_store(spark, small_landing):
     assert store.last_applied() == "202503"
     full = CurrentTables(landing).raw("interactions")
     assert Counter(tuple(r) for r in result.collect()) == Counter(tuple(r) for r in full.collect())
+
+
+def test_scan_csv_maps_null_tokens_and_infers_types(spark):
+    root = fresh("scan-csv")
+    # A small made-up file with missing-value tokens, padding and mixed numbers.
+    write_csv(f"{root}/t.csv", "id,score,flag,label\n1,4.5,true, a \n2,NA,False,n/a\n3,7,,x\n")
+    from tidemark.sources.csv import scan_csv
+
+    df = scan_csv(spark, f"{root}/t.csv")
+    assert df.dtypes == [("id", "bigint"), ("score", "double"), ("flag", "boolean"), ("label", "string")]
+    assert sorted(tuple(r) for r in df.collect()) == [(1, 4.5, True, " a "), (2, None, False, None), (3, 7.0, None, "x")]

@@ -86,8 +86,3 @@ def minutes_between_instants(start: Column | str, end: Column | str) -> Column:
     # of the next integer, so the cast (which truncates toward zero) is exact.
     return (micros / F.lit(60_000_000.0)).cast("bigint")
 
-
-def seconds_between_instants(start: Column | str, end: Column | str) -> Column:
-    """Exact seconds between two instants, as a double."""
-    return (F.unix_micros(_col(end)) - F.unix_micros(_col(start))) / F.lit(1_000_000.0)
-

@@ -8,7 +8,6 @@ numeric ratings, joined to the current centres and categories.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidemark.operators import analytics as an
 from tidemark.operators import reports as rp

@@ -91,12 +91,3 @@ class CurrentTables:
     def service_categories(self) -> DataFrame:
         return self.clean("service_categories")
 
-
-def snapshot_only(landing: Landing) -> CurrentTables:
-    """Current tables with no change applied (an empty period list)."""
-    tables = CurrentTables(landing, periods=[])
-    return tables
-
-
-def non_null(df: DataFrame, column: str) -> DataFrame:
-    return df.where(F.col(column).isNotNull())
