@@ -97,10 +97,9 @@ def null_tokens(df: DataFrame, tokens: tuple[str, ...] = NULL_TOKENS) -> DataFra
     return df.select(*[F.when(~F.col(c).isin(*tokens), F.col(c)).alias(c) for c in df.columns])
 
 
-def column_kinds(df: DataFrame) -> dict[str, str]:
-    """The narrowest type each text column's non-null values fit, in one aggregate pass."""
+def _kind_aggregates(columns: list[str]) -> list:
     aggs = []
-    for c in df.columns:
+    for c in columns:
         v = F.col(c)
         aggs += [
             F.coalesce(F.bool_and(v.rlike(_INTEGER)), F.lit(True)).alias(f"{c}\x00bigint"),
@@ -108,16 +107,34 @@ def column_kinds(df: DataFrame) -> dict[str, str]:
             F.coalesce(F.bool_and(v.rlike(_BOOLEAN)), F.lit(True)).alias(f"{c}\x00boolean"),
             F.count(v).alias(f"{c}\x00values"),
         ]
-    row = df.agg(*aggs).collect()[0].asDict()
+    return aggs
+
+
+def _kinds_of_row(row: dict, columns: list[str]) -> dict[str, str]:
     kinds = {}
-    for c in df.columns:
-        if row[f"{c}\x00values"] == 0:
+    for c in columns:
+        if not row[f"{c}\x00values"]:
             kinds[c] = "empty"
         else:
             kinds[c] = next(t for t in _TYPE_ORDER if t == "string" or row[f"{c}\x00{t}"])
     return kinds
 
 
+def column_kinds(df: DataFrame) -> dict[str, str]:
+    """The narrowest type each text column's non-null values fit, in one aggregate pass."""
+    return _kinds_of_row(df.agg(*_kind_aggregates(df.columns)).collect()[0].asDict(), df.columns)
+
+
+def column_kinds_by_file(df: DataFrame, file_column: str = "source_file") -> list[dict[str, str]]:
+    """Per file (one row per file), the narrowest type of each column: one aggregation for all files.
+
+    A column a file lacks counts as empty for that file.
+    """
+    columns = [c for c in df.columns if c != file_column]
+    rows = df.groupBy(file_column).agg(*_kind_aggregates(columns)).collect()
+    return [_kinds_of_row(r.asDict(), columns) for r in rows]
+
+
 def settle_types(kinds: list[dict[str, str]]) -> dict[str, str]:
     """One type per column over several files: the first type every file allows."""
     allowed: dict[str, set[str]] = {}
@@ -177,7 +194,10 @@ def scan_landing_folders(spark: SparkSession, root: str, snapshot_folder: str =
         change_texts = [
             null_tokens(read_csv_text(spark, p)).withColumn("source_file", F.lit(rel)) for rel, p in files.get(table, [])
         ]
-        kinds = [column_kinds(text)] + [column_kinds(t.drop("source_file")) for t in change_texts]
+        united = None
+        for t in change_texts:
+            united = t if united is None else united.unionByName(t, allowMissingColumns=True)
+        kinds = [column_kinds(text)] + (column_kinds_by_file(united) if united is not None else [])
         types = settle_types(kinds)
         for c in ("action", "source_file"):
             types[c] = "string"
