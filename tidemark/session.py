@@ -11,11 +11,13 @@ from pyspark.sql import SparkSession
 log = logging.getLogger("tidemark")
 
 
-def build_session(master: str | None = None, app_name: str = "tidemark", **conf: str) -> SparkSession:
+def build_session(master: str | None = None, app_name: str = "tidemark", settings: dict[str, str] | None = None,
+                  **conf: str) -> SparkSession:
     """A session with adaptive execution on and the web UI off.
 
-    ``conf`` entries override the defaults; keys use underscores for dots,
-    e.g. ``spark_sql_shuffle_partitions="8"``.
+    ``settings`` maps exact configuration keys to values; keyword entries are
+    a shorthand with underscores for dots, e.g. ``spark_sql_shuffle_partitions="8"``.
+    Both override the defaults.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -28,6 +30,7 @@ def build_session(master: str | None = None, app_name: str = "tidemark", **conf:
         "spark.sql.session.timeZone": "UTC",
     }
     defaults.update({k.replace("_", "."): v for k, v in conf.items()})
+    defaults.update(settings or {})
     for k, v in defaults.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
