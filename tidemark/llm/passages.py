@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.grouped import whole_groups
 from tidemark.llm.words import Words, joined_words, mix, signed, slices
 
 WINDOW = 35
@@ -105,7 +106,6 @@ def _anchor_rows(part: pa.RecordBatch, window: int, anchor_words: int) -> pa.Rec
 
 def _matched_spans(rows: pa.Table) -> pa.RecordBatch:
     """The windows that another row with the same anchor has too.  All rows of an anchor are here."""
-    rows = rows.combine_chunks()
     anchor = rows["anchor"].to_numpy()
     doc_id, first, size = (rows[c].to_numpy() for c in ("doc_id", "first", "size"))
     marks = rows["marks"].combine_chunks()
@@ -136,19 +136,7 @@ def _matched_spans(rows: pa.Table) -> pa.RecordBatch:
 
 
 def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Matches rows sorted by anchor; the last anchor of a batch waits for the next one."""
-    waiting: list[pa.RecordBatch] = []
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        anchor = batch["anchor"].to_numpy()
-        cut = int(np.searchsorted(anchor, anchor[-1]))
-        if cut or waiting and waiting[-1]["anchor"][-1].as_py() != anchor[0]:
-            yield _matched_spans(pa.Table.from_batches([*waiting, batch.slice(0, cut)]))
-            waiting = []
-        waiting.append(batch.slice(cut))
-    if waiting:
-        yield _matched_spans(pa.Table.from_batches(waiting))
+    return map(_matched_spans, whole_groups(batches, "anchor"))
 
 
 def repeated_windows(documents: DataFrame, window: int = WINDOW, anchor_words: int = ANCHOR_WORDS) -> DataFrame:
