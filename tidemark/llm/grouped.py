@@ -39,3 +39,8 @@ def in_block_pairs(rows: DataFrame, key: str) -> DataFrame:
     others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: (b != own) | (F.col("blocks") == 1))
     paired = rows.withColumn("other", F.explode(others))
     return paired.withColumns({"low": F.least(own, "other"), "high": F.greatest(own, "other")}).drop("blocks", "other")
+
+
+def small_side(rows: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
+    """Stored rows of a few numbers each, marked for broadcast if their count allows; beyond it a join shuffles both sides."""
+    return F.broadcast(rows) if rows.count() <= most_rows else rows

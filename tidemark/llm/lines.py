@@ -9,7 +9,7 @@ gathered and compared exactly.  A line goes if one before it, by ``doc_id`` and
 place in the document, is alike, whether or not that one stays.
 
 Rarity is counted over all lines, but only words that make up a
-noticeable share of a task's words are listed, so the list has a fixed bound.
+noticeable share of a slice's words are listed, so the list has a fixed bound.
 
 Defined results: null texts stay null; lines without words stay; equal lines
 are alike; rows without an id stay whole; ids are taken to name one text, which
@@ -27,15 +27,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components, stored
-from tidemark.llm.grouped import in_block_pairs, whole_groups
-from tidemark.llm.similarity import later_matches, least_common
+from tidemark.llm.grouped import in_block_pairs, small_side, whole_groups
+from tidemark.llm.similarity import later_matches, least_common, possible_pairs
 from tidemark.llm.words import Words, mix, signed, slices
 
-FREQUENT = 20_000  # a word is listed as frequent from one in so many on
-MOST_TOKENS = 4_000_000
-SMALL_GROUP = 64
+FREQUENT = 200_000  # a word is listed as frequent from one in so many on
+MOST_TOKENS = 1_000_000
 
-_ROWS = "token bigint, key bigint, size int, place int, parity bigint, doc_id bigint, line int"
+# Two kinds of rows share these columns.  A prefix word has its line's ``parity`` sketch, and ``extent`` holds the line's size
+# and the word's place.  A line has its document's id instead and, below zero, its own number there.
+_ROWS = "token bigint, key bigint, parity bigint, extent bigint"
 
 
 def _lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
@@ -47,7 +48,7 @@ def _lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
 
 
 def frequent_words(documents: DataFrame, share: int = FREQUENT) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of frequent words, sorted, and how often each occurs.  At most ``share`` words of a task are listed."""
+    """Hashes of frequent words, sorted, and how often each occurs.  At most ``share`` words are listed."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -55,7 +56,7 @@ def frequent_words(documents: DataFrame, share: int = FREQUENT) -> tuple[np.ndar
                 hashes = np.sort(Words(part["text"], lower=True).hashes)
                 begin = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]][: len(hashes)])
                 number = np.diff(np.r_[begin, len(hashes)])
-                listed = number * share >= max(len(hashes), 10 * share)
+                listed = number * share >= max(len(hashes), 4 * share)
                 yield pa.record_batch([signed(hashes[begin][listed]), number[listed]], ["word", "n"])
 
     counted = documents.select("text").mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
@@ -110,58 +111,40 @@ def _prefix_rows(part: pa.RecordBatch, frequent: tuple[np.ndarray, np.ndarray],
     length = sets.size - least_common(sets.size, percent) + 1
     sent = np.flatnonzero(chosen[sets.owner] & (place < length[sets.owner]))
     owner = sets.owner[sent]
-    doc_id = part["doc_id"].take(pa.array(text[worded]))
+    ids = part["doc_id"].is_valid().to_numpy(zero_copy_only=False)
+    worded = worded[ids[text[worded]]]
+    doc_id = part["doc_id"].fill_null(0).to_numpy()[text[worded]]
+    # Rows of lines only pass through, spread by document.
+    spread = signed(mix(doc_id.view(np.uint64)))
     return pa.record_batch(
-        [
-            pa.concat_arrays([pa.array(signed(sets.token[sent])), pa.nulls(len(worded), pa.int64())]),
-            np.r_[keys[owner], keys[worded]],
-            np.r_[sets.size[owner], sets.size[worded]].astype(np.int32),
-            np.r_[place[sent], np.zeros(len(worded), np.int64)].astype(np.int32),
-            np.r_[parity[owner], np.zeros(len(worded), np.int64)],
-            pa.concat_arrays([pa.nulls(len(sent), pa.int64()), doc_id]),
-            np.r_[np.zeros(len(sent), np.int64), line[worded]].astype(np.int32),
-        ],
+        [np.r_[signed(sets.token[sent]), spread], np.r_[keys[owner], keys[worded]], np.r_[parity[owner], doc_id],
+         np.r_[sets.size[owner] << 32 | place[sent], -1 - line[worded]]],
         [c.split()[0] for c in _ROWS.split(", ")],
     )
 
 
-def _possible_pairs(rows: pa.Table, percent: int) -> pa.RecordBatch:
-    """Lines that share a prefix word and pass the filters: all such pairs, or for very common words enough to connect them."""
-    token, key, size, place = (rows[c].to_numpy() for c in ("token", "key", "size", "place"))
-    parity = rows["parity"].to_numpy().view(np.uint64)
+def _lines_and_pairs(rows: pa.Table, percent: int) -> pa.RecordBatch:
+    """The rows of lines, and pairs of lines that share a prefix word and pass the filters."""
+    token, key, value, extent = (rows[c].to_numpy() for c in ("token", "key", "parity", "extent"))
+    lines, words = np.flatnonzero(extent < 0), np.flatnonzero(extent >= 0)
+    size, place, parity = extent[words] >> 32, extent[words] & 0xFFFFFFFF, value[words].view(np.uint64)
 
-    def pass_filters(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    def passes(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         both = size[a] + size[b]
         most = 1 + np.minimum(size[a] - place[a] - 1, size[b] - place[b] - 1) + np.minimum(place[a], place[b])
         differ = np.bitwise_count(parity[a] ^ parity[b]).astype(np.int64)
         return (
-            (key[a] != key[b]) & (100 * np.minimum(size[a], size[b]) >= percent * np.maximum(size[a], size[b]))
+            (100 * np.minimum(size[a], size[b]) >= percent * np.maximum(size[a], size[b]))
             & (most * (100 + percent) >= percent * both) & (differ * (100 + percent) <= (100 - percent) * both)
         )
 
-    begin = np.flatnonzero(np.r_[True, token[1:] != token[:-1]])
-    count = np.diff(np.r_[begin, len(token)])
-    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
-    left = np.repeat(np.where(count <= SMALL_GROUP, begin + count, 0), count)  # end of the row's group if it is small
-    at = np.flatnonzero(left > np.arange(len(token)) + 1)
-    for step in range(1, SMALL_GROUP):
-        at = at[at + step < left[at]]
-        if not len(at):
-            break
-        passed = at[pass_filters(at, at + step)]
-        found.append((passed, passed + step))
-    for first, number in zip(begin[count > SMALL_GROUP].tolist(), count[count > SMALL_GROUP].tolist()):
-        unreached = first + np.unique(key[first : first + number], return_index=True)[1]
-        while len(unreached):
-            waiting, unreached = [unreached[0]], unreached[1:]
-            while waiting and len(unreached):
-                center = np.full(len(unreached), waiting.pop())
-                near = pass_filters(center, unreached)
-                found.append((center[near], unreached[near]))
-                waiting.extend(unreached[near].tolist())
-                unreached = unreached[~near]
-    a, b = (np.concatenate(x) for x in zip(*found))
-    return pa.record_batch([key[a], key[b]], ["a", "b"])
+    pairs = possible_pairs(token[words], key[words], passes)
+    none = pa.nulls(len(lines), pa.int64()), pa.nulls(len(pairs), pa.int64())
+    return pa.record_batch(
+        [np.r_[key[lines], pairs[:, 0]], pa.concat_arrays([none[0], pa.array(np.ascontiguousarray(pairs[:, 1]))]),
+         pa.concat_arrays([pa.array(value[lines]), none[1]]),
+         pa.concat_arrays([pa.array((-1 - extent[lines]).astype(np.int32)), none[1].cast(pa.int32())])],
+        ["a", "b", "doc_id", "line"])
 
 
 def repeated_lines(documents: DataFrame, percent: int = 80, most_tokens: int = MOST_TOKENS) -> DataFrame:
@@ -176,27 +159,19 @@ def repeated_lines(documents: DataFrame, percent: int = 80, most_tokens: int = M
                 yield _prefix_rows(part, frequent.value, percent)
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in whole_groups(batches, "route"):
-            known = rows["token"].is_null()
-            lines, words = rows.filter(known), rows.filter(pc.invert(known)).combine_chunks()
-            none = pa.nulls(lines.num_rows, pa.int64())
-            columns = [lines["key"].combine_chunks(), none, lines["doc_id"].combine_chunks(), lines["line"].combine_chunks()]
-            yield pa.record_batch(columns, ["a", "b", "doc_id", "line"])
-            if words.num_rows:
-                near = _possible_pairs(words, percent)
-                none = pa.nulls(near.num_rows, pa.int64())
-                yield pa.record_batch([near["a"], near["b"], none, none.cast(pa.int32())], ["a", "b", "doc_id", "line"])
+        for rows in whole_groups(batches, "token"):
+            yield _lines_and_pairs(rows, percent)
 
-    # Rows of lines only pass through, spread by document.
-    rows = texts.mapInArrow(prefixes, _ROWS).withColumn("route", F.coalesce("token", F.xxhash64("doc_id", "line")))
-    met = rows.repartition("route").sortWithinPartitions("route").mapInArrow(pairs, "a bigint, b bigint, doc_id bigint, line int")
+    rows = texts.mapInArrow(prefixes, _ROWS).repartition("token").sortWithinPartitions("token")
+    met = rows.mapInArrow(pairs, "a bigint, b bigint, doc_id bigint, line int")
     met = stored(met, "lines")
-    lines = met.where("b is null and doc_id is not null").select("doc_id", "line", F.col("a").alias("key"))
+    lines = met.where("b is null").select("doc_id", "line", F.col("a").alias("key"))
     firsts = lines.groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("first"))
     groups = connected_components(met.where("b is not null").select("a", "b")).withColumnRenamed("id", "key")
 
     named = stored(firsts.join(groups, "key").select("key", "component", "first.*"), "candidates")
     wanted = named.groupBy("doc_id").agg(F.collect_list(F.struct("line", "key", "component")).alias("wanted"))
+    wanted = small_side(stored(wanted, "wanted"))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

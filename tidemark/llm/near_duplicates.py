@@ -5,8 +5,10 @@
 2. Of each set only a prefix in hash order is shuffled, long enough that two
    similar sets share several prefix tokens.  Classes that share too few with
    others are done.  What is left are sets made of repeated text.
-3. Classes linked through shared prefix tokens form small groups, whose texts
-   are gathered and compared.  A pair is compared only if it shares prefix tokens
+3. Classes that share a prefix token are linked if their sizes and their parity
+   sketches allow them to be alike: the cells in which two sketches differ are
+   never more than the tokens in which the sets do.  Linked classes form small
+   groups, whose texts are gathered and compared.  A pair is compared only if it shares prefix tokens
    under every one of several token orders, as rare tokens decide.
 4. Connected components of the found links give each document its group.
 
@@ -30,12 +32,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components, stored
-from tidemark.llm.grouped import in_block_pairs
-from tidemark.llm.similarity import least_common, spanning_links
+from tidemark.llm.grouped import in_block_pairs, small_side, whole_groups
+from tidemark.llm.similarity import least_common, possible_pairs, spanning_links
 from tidemark.llm.words import Words, mix, signed, slices
 
 ALONE, PAIRED, FOLLOWER, DOCUMENT = range(4)
-MOST_TOKENS = 4_000_000
+MOST_TOKENS = 1_000_000
+SKETCH_BYTES = 64
 SPARE = 20  # one more shared prefix token is asked for with every so many tokens of a set
 
 
@@ -60,6 +63,12 @@ def set_key(tokens: np.ndarray) -> int:
     return int(mix(np.array([total], np.uint64)).view(np.int64)[0])
 
 
+def parity_sketch(tokens: np.ndarray) -> bytes:
+    """For each of 512 cells whether an odd number of tokens falls in it."""
+    cells = np.bincount((mix(tokens) % np.uint64(8 * SKETCH_BYTES)).astype(np.int64), minlength=8 * SKETCH_BYTES)
+    return np.packbits((cells & 1).astype(bool)).tobytes()
+
+
 def _prefix_rows(part: pa.RecordBatch, width: int, percent: int) -> pa.RecordBatch:
     """Prefix tokens of a slice's sets, and a row for each document."""
     sets = shingle_sets(part["text"], width)
@@ -80,18 +89,33 @@ def _prefix_rows(part: pa.RecordBatch, width: int, percent: int) -> pa.RecordBat
             pa.concat_arrays([pa.array(signed(token)), part["doc_id"]]),
             np.r_[keys[owner], keys], np.r_[sizes[owner], sizes],
             np.r_[kind, np.full(len(keys), DOCUMENT, np.int32)],
+            pa.concat_arrays([pa.nulls(len(token), pa.binary()), pa.array(map(parity_sketch, sets), pa.binary())]),
         ],
-        ["token", "key", "size", "kind"],
+        ["token", "key", "size", "kind", "sketch"],
     )
 
 
-def _candidate_groups(shared: DataFrame, percent: int) -> DataFrame:
+def _candidate_groups(shared: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """``id`` and ``component`` of classes that may be alike, from the prefix tokens that classes share."""
     needed = F.greatest(F.lit(1), F.floor(F.ceil(F.col("size") * percent / 100) / SPARE))
     likely = shared.groupBy("key", "size").agg(F.count("*").alias("n")).where(F.col("n") >= needed).select("key")
-    tokens = shared.join(likely, "key", "left_semi").select("token", "key")
-    lowest = tokens.groupBy("token").agg(F.min("key").alias("low"))
-    return connected_components(tokens.join(lowest, "token").where("key <> low").select(F.col("key").alias("a"), F.col("low").alias("b")))
+    likely = sketches.join(likely, "key").groupBy("key").agg(F.first("sketch").alias("sketch"))
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_groups(batches, "token"):
+            size = rows["size"].to_numpy().astype(np.int64)
+            sketch = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint64).reshape(-1, SKETCH_BYTES // 8)
+
+            def passes(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+                differ = np.bitwise_count(sketch[a] ^ sketch[b]).sum(axis=1, dtype=np.int64)
+                return (100 * np.minimum(size[a], size[b]) >= percent * np.maximum(size[a], size[b])) & (
+                    differ * (100 + percent) <= (100 - percent) * (size[a] + size[b]))
+
+            found = possible_pairs(rows["token"].to_numpy(), rows["key"].to_numpy(), passes)
+            yield pa.record_batch([np.ascontiguousarray(found[:, 0]), np.ascontiguousarray(found[:, 1])], ["a", "b"])
+
+    tokens = shared.join(likely, "key").select("token", "key", "size", "sketch")
+    return connected_components(tokens.repartition("token").sortWithinPartitions("token").mapInArrow(pairs, "a bigint, b bigint"))
 
 
 def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 80, most_tokens: int = MOST_TOKENS) -> DataFrame:
@@ -103,22 +127,22 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
                 yield _prefix_rows(part, width, percent)
 
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    rows = texts.mapInArrow(prefixes, "token bigint, key bigint, size int, kind int")
+    rows = texts.mapInArrow(prefixes, "token bigint, key bigint, size int, kind int, sketch binary")
     # Rows that need no partner are kept off their token's group, which then holds one row for each slice of texts at most.
     rows = rows.withColumn("route", F.when(F.col("kind") >= FOLLOWER, F.col("key")))
     group = Window.partitionBy("token", "route")
     met = rows.withColumn("met", F.min("key").over(group) != F.max("key").over(group)).where(f"met or kind <> {ALONE}")
-    met = stored(met.select("token", "key", "size", "kind"), "shared-tokens")
+    met = stored(met.select("token", "key", "size", "kind", "sketch"), "shared-tokens")
 
     classed = met.where(F.col("kind") == DOCUMENT).select(F.col("token").alias("doc_id"), "key", "size")
-    groups = _candidate_groups(met.where(F.col("kind") != DOCUMENT).select("token", "key", "size").distinct(), percent)
+    groups = _candidate_groups(met.where(F.col("kind") != DOCUMENT).select("token", "key", "size").distinct(),
+                               met.where(F.col("kind") == DOCUMENT).select("key", "sketch"), percent)
 
     # One document stands for each class; its text gives the set again.
     named = classed.join(groups.withColumnRenamed("id", "key"), "key").groupBy("key", "component", "size").agg(
         F.min("doc_id").alias("doc_id"))
-    named = stored(named, "candidates")
     blocks = named.groupBy("component").agg(F.ceil(F.sum("size") / most_tokens).cast("int").alias("blocks"))
-    named = named.join(blocks, "component")
+    named = small_side(stored(named.join(blocks, "component").select("doc_id", "key", "component", "blocks"), "candidates"))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -130,7 +154,7 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
                 yield pa.record_batch([part["component"], part["blocks"], part["key"], tokens],
                                       ["component", "blocks", "key", "tokens"]).filter(right)
 
-    gathered = texts.join(named.select("doc_id", "key", "component", "blocks"), "doc_id").select(
+    gathered = texts.join(named, "doc_id").select(
         "component", "blocks", "key", "text").mapInArrow(sets, "component bigint, blocks int, key bigint, tokens binary")
     gathered = in_block_pairs(gathered, "key")
 

@@ -6,7 +6,7 @@ Sets are sorted arrays of 64-bit token hashes.  A pair is alike when
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 
@@ -119,3 +119,38 @@ def later_matches(sets: list[np.ndarray], percent: int) -> np.ndarray:
         ahead[found] = False
         # A matched set can still be what a later one matches, so it stays a centre.
     return matched
+
+
+SMALL_GROUP = 64
+
+
+def possible_pairs(token: np.ndarray, key: np.ndarray, passes: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """Pairs of keys that share a token and pass the filters, for rows sorted by token.
+
+    ``passes`` tells for two arrays of row numbers which pairs may be alike.  Small
+    groups give all such pairs, larger ones just enough to connect what the pairs connect.
+    """
+    begin = np.flatnonzero(np.r_[True, token[1:] != token[:-1]][: len(token)])
+    count = np.diff(np.r_[begin, len(token)])
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    end = np.repeat(np.where(count <= SMALL_GROUP, begin + count, 0), count)
+    at = np.flatnonzero(end > np.arange(len(token)) + 1)
+    for step in range(1, SMALL_GROUP):
+        at = at[at + step < end[at]]
+        if not len(at):
+            break
+        passed = at[(key[at] != key[at + step]) & passes(at, at + step)]
+        found.append((passed, passed + step))
+    large = count > SMALL_GROUP
+    for first, number in zip(begin[large].tolist(), count[large].tolist()):
+        unreached = first + np.unique(key[first : first + number], return_index=True)[1]
+        while len(unreached):
+            waiting, unreached = [unreached[0]], unreached[1:]
+            while waiting and len(unreached):
+                center = np.full(len(unreached), waiting.pop())
+                near = passes(center, unreached)
+                found.append((center[near], unreached[near]))
+                waiting.extend(unreached[near].tolist())
+                unreached = unreached[~near]
+    a, b = (key[np.concatenate(x)] for x in zip(*found))
+    return np.unique(np.stack([np.maximum(a, b), np.minimum(a, b)], axis=1), axis=0)
