@@ -37,10 +37,6 @@ def test_file_round_trip_keeps_rows_and_types(spark, fmt):
     assert back.schema == df.schema
     got = Counter(tuple(r) for r in back.collect())
     want = Counter(tuple(r) for r in df.collect())
-    if fmt == "csv":
-        # An empty text and a missing one are the same empty field in CSV.
-        want = Counter(tuple(None if v == "" else v for v in r) for r in want.elements())
-        got = Counter(tuple(None if v == "" else v for v in r) for r in got.elements())
     assert got == want
     if fmt == "csv":
         lines = [r[0] for r in spark.read.text(path).where(F.col("value").contains("2025-01-31")).collect()]
@@ -221,3 +217,26 @@ def test_scan_csv_maps_null_tokens_and_infers_types(spark):
     df = scan_csv(spark, f"{root}/t.csv")
     assert df.dtypes == [("id", "bigint"), ("score", "double"), ("flag", "boolean"), ("label", "string")]
     assert sorted(tuple(r) for r in df.collect()) == [(1, 4.5, True, " a "), (2, None, False, None), (3, 7.0, None, "x")]
+
+
+def test_job_from_csv_snapshots_alone_and_rejected_change_file(spark):
+    root, out = fresh("csv-landing"), fresh("csv-out")
+    os.makedirs(f"{root}/initial")
+    os.makedirs(f"{root}/delta")
+    with open(f"{root}/initial/things.csv", "w") as f:
+        f.write("id,label\n2,b\n1,a\n12345678901234567890,long\n")
+    run = run_job(landing_from_csv(spark, root), out, "parquet")
+    assert run.validation == []
+    assert sorted(map(tuple, spark.read.parquet(run.files["things"]).collect())) == [
+        ("1", "a"), ("12345678901234567890", "long"), ("2", "b")]
+    with open(f"{root}/delta/things_delta_202502.csv", "w") as f:
+        f.write("id,label\n1,z\n")
+    with pytest.raises(ValueError, match="things_delta_202502.csv"):
+        landing_from_csv(spark, root)
+
+
+def test_date_text_is_midnight_utc(spark):
+    from tidemark.functions.time import utc_wall_clock
+
+    row = spark.createDataFrame([("2025-01-05",)], "t string").select(utc_wall_clock("t")).first()
+    assert row[0] == dt.datetime(2025, 1, 5)

@@ -103,8 +103,14 @@ def test_streaming_activity_equals_batch_counts(spark):
     rows = [(k, a, v, path(p)) for p, file_rows in FILES.items() for k, a, v in file_rows]
     batch = q.change_activity(ch.change_feed(spark.createDataFrame(rows, SCHEMA), "t"), "k")
     assert bag(sink.counts().select(*batch.columns)) == bag(batch)
-    # Applying the same file again (a replayed batch) leaves the counts unchanged.
-    sink.apply_batch(spark.createDataFrame([(k, a, v, path("202504")) for k, a, v in FILES["202504"]], SCHEMA), 99)
+
+
+def test_streaming_activity_counts_every_part_of_a_file(spark):
+    sink = ChangeActivitySink(spark, "t", "k", tempfile.mkdtemp(prefix="tidemark-activity-parts-"))
+    rows = [(k, a, v, path("202504")) for k, a, v in FILES["202504"]]
+    for batch_id, part in [(0, rows[:1]), (1, rows[1:]), (1, rows[1:])]:  # the second batch is repeated after a stop
+        sink.apply_batch(spark.createDataFrame(part, SCHEMA), batch_id)
+    batch = q.change_activity(ch.change_feed(spark.createDataFrame(rows, SCHEMA), "t"), "k")
     assert bag(sink.counts().select(*batch.columns)) == bag(batch)
 
 

@@ -36,7 +36,8 @@ def _col(c: Column | str) -> Column:
 
 def _has_zone(t: Column) -> Column:
     """Text ends in 'Z' or an offset such as '+02:00' / '-0500' (plain string tests, no regex)."""
-    return t.endswith("Z") | F.substring(t, -6, 1).isin("+", "-") | F.substring(t, -5, 1).isin("+", "-")
+    offset = F.substring(t, -6, 1).isin("+", "-") | F.substring(t, -5, 1).isin("+", "-")
+    return t.endswith("Z") | offset & (F.length(t) > 10)
 
 
 def parse_instant(text: Column | str) -> Column:
@@ -46,7 +47,9 @@ def parse_instant(text: Column | str) -> Column:
     never applies; text that is not a date and time raises.
     """
     t = _col(text)
-    return F.when(_has_zone(t), t).otherwise(F.concat(t, F.lit("Z"))).cast("timestamp")
+    # A date alone is its midnight.
+    zone = F.when(F.length(t) == 10, F.lit(" 00:00:00Z")).otherwise(F.lit("Z"))
+    return F.when(_has_zone(t), t).otherwise(F.concat(t, zone)).cast("timestamp")
 
 
 def _wall_clock_of_micros(micros: Column) -> Column:

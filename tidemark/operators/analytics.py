@@ -124,7 +124,7 @@ def longest_calls_per_center(star: DataFrame, k: int = 10) -> DataFrame:
     greater = F.coalesce(
         F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
     )
-    cut = counts.withColumn("rank", (greater + 1).cast("int")).where(F.col("rank") <= k)
+    cut = counts.withColumn("rank", greater + 1).where(F.col("rank") <= k).withColumn("rank", F.col("rank").cast("int"))
     # At most k (centre, duration) pairs per centre: small, so Spark broadcasts it.
     cut = cut.select(F.col(NAME).alias("_name"), F.col("call_duration_minutes").alias("_d"), "rank")
     calls = _phone_durations(star)
@@ -214,12 +214,11 @@ def change_impact_on_summary(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def volume_forecast_by_center(summary: DataFrame, min_history: int = 2) -> DataFrame:
+def volume_forecast_by_center(summary: DataFrame) -> DataFrame:
     """Next month's interactions per centre from a least-squares trend of its monthly history.
 
     The forecast month is the month after the latest month of the whole
-    history.  With fewer than ``min_history`` months the forecast is the mean
-    of the months present.  Forecasts are never negative.
+    history.  Where one month gives no trend, the forecast is that month's volume.  Forecasts are never negative.
     """
     monthly = monthly_by_center(summary)
     x = F.months_between("month", F.lit("1970-01-01").cast("date")).cast("double")
@@ -234,7 +233,7 @@ def volume_forecast_by_center(summary: DataFrame, min_history: int = 2) -> DataF
     next_month = F.add_months(F.max("_last_month").over(Window.partitionBy(F.lit(1))), 1)
     nx = F.months_between(F.col("forecast_month"), F.lit("1970-01-01").cast("date")).cast("double")
     trend = F.col("_intercept") + F.col("_slope") * nx
-    estimate = F.when((F.col("history_months") >= min_history) & F.col("_slope").isNotNull(), trend).otherwise(F.col("_mean"))
+    estimate = F.coalesce(trend, F.col("_mean"))
     return (
         per_center.withColumn("forecast_month", next_month)
         .withColumn("forecast_interactions", F.greatest(estimate, F.lit(0.0)))

@@ -132,7 +132,8 @@ def call_wrapup_detail(clean: DataFrame, center_id: str | None = None) -> DataFr
     if center_id is not None:
         rows = rows.where(F.col(CENTER_KEY) == center_id)
     gap = minutes_between_wall_clock(F.col("agent_resolution_timestamp"), F.col("interaction_end"))
-    return rows.withColumn("timediff", gap).orderBy(F.desc_nulls_last("call_duration_minutes"))
+    # Many calls last equally long; the row's hash lets their share of the sort spread over several tasks.
+    return rows.withColumn("timediff", gap).orderBy(F.desc_nulls_last("call_duration_minutes"), F.xxhash64(*rows.columns))
 
 
 def survey_gap_by_center(state_instants: DataFrame, centers: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from tidemark.operators.changes import ACTION, PERIOD, SOURCE_FILE
 from tidemark.operators.cleaning import TIME_COLUMNS
 from tidemark.plans.tables import CurrentTables
 from tidemark.sources import listing as ls
+from tidemark.session import work_dir
 from tidemark.sources.landed import Landing, read_landed_tables
 
 log = logging.getLogger("tidemark")
@@ -76,7 +77,10 @@ def normalize_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_ignored_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return q.quarantined_changes(_landing(spark, tables_dir).change_rows[INTERACTIONS], KEY)
+    """Ignored change rows, written to a folder of their own and read back from it."""
+    path = work_dir(spark, "quarantine")
+    q.quarantined_changes(_landing(spark, tables_dir).change_rows[INTERACTIONS], KEY).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def change_activity_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:

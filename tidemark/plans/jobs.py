@@ -14,6 +14,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,8 +70,9 @@ def run_job(
         ensure_database(landing.spark, catalog_db, catalog_location)
         for name, df in tables.items():
             run.catalog_tables[name] = save_table(df, catalog_db, name, mode)
-        # Files are written from the stored tables instead of replaying again.
-        tables = {t: sort_by_key(landing.spark.table(n), landing.key(t)) for t, n in run.catalog_tables.items()}
+        # Files are written from the stored tables instead of replaying again, unless those hold earlier runs' rows too.
+        if mode == "overwrite":
+            tables = {t: sort_by_key(landing.spark.table(n), landing.key(t)) for t, n in run.catalog_tables.items()}
     if out_dir:
         for name, df in tables.items():
             path = table_path(out_dir, name, fmt)
@@ -79,7 +81,10 @@ def run_job(
             log.info("Saved %s -> %s", name, path)
         for name in landing.tables:
             if landing.has_changes(name):
-                ignored = q.quarantined_changes(landing.change_rows[name], landing.key(name))
+                applied = landing.change_rows[name]
+                if current.periods is not None:
+                    applied = applied.where(F.col("source_file").isin(landing.paths_of(name, current.periods)))
+                ignored = q.quarantined_changes(applied, landing.key(name))
                 write_table(ignored, f"{out_dir.rstrip('/')}/_quarantine/{name}.parquet", "parquet")
     return run
 
@@ -199,8 +204,11 @@ class PathStateStore:
         self.root = root.rstrip("/")
 
     def last_applied(self) -> str | None:
-        rows = self.spark.read.parquet(f"{self.root}/_applied").agg(F.max("period").alias("p")).collect()
-        return rows[0].p if rows else None
+        try:
+            applied = self.spark.read.parquet(f"{self.root}/_applied")
+        except AnalysisException:
+            return None  # a new store
+        return applied.agg(F.max("period").alias("p")).first().p
 
     def read(self, period: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/state/upto={period}")
@@ -258,18 +266,18 @@ def apply_new_periods(landing: Landing, store, table: str = "interactions") -> D
     ``store`` is a folder (a :class:`PathStateStore` root) or a state store.
     Replacement is total, so replaying the newer periods on the stored state
     equals replaying every period on the snapshot.  With nothing newer the
-    stored state is returned unchanged.
+    stored state is returned unchanged.  A new store starts from the snapshot.
     """
     spark = landing.spark
     if isinstance(store, str):
         store = PathStateStore(spark, store)
     last = store.last_applied()
-    stored = store.read(last)
-    newer = sorted(r.period for r in landing.periods_of(table).where(F.col("period") > last).collect())
+    stored = landing.snapshots[table] if last is None else store.read(last)
+    newer = sorted(r.period for r in landing.periods_of(table).collect() if last is None or r.period > last)
     if not newer:
         log.info("[%s] nothing newer than %s", table, last)
         return stored
-    bucketed = bool(getattr(store, "buckets", None))
+    bucketed = last is not None and bool(getattr(store, "buckets", None))
     state = replay(stored, select_periods(landing.feed(table), after=last), landing.key(table), co_partitioned=bucketed)
     return store.write(state, newer[-1])
 

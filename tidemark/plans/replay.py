@@ -20,6 +20,7 @@ log = logging.getLogger("tidemark")
 
 INTERACTIONS = "interactions"
 CENTERS = "contact_centers"
+VALIDATION = "table_name string, period string, row_count bigint, null_keys bigint, duplicate_keys bigint"
 
 
 def _landing(spark: SparkSession, tables_dir: str) -> Landing:
@@ -96,15 +97,18 @@ def validation_report(landing: Landing, periods=None) -> DataFrame:
             feed = ch.select_periods(feed, periods)
         report = q.replay_validation(landing.snapshots[t], feed, landing.key(t), listed)
         parts.append(report.select(F.lit(t).alias("table_name"), "*"))
-    out = parts[0]
-    for p in parts[1:]:
+    out = landing.spark.createDataFrame([], VALIDATION)
+    for p in parts:
         out = out.unionByName(p)
     return out
 
 
 def validate_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Row count, null keys and repeated keys after each applied change file."""
-    return validation_report(_landing(spark, tables_dir))
+    """Row count, null keys and repeated keys after each applied change file; logs a warning where keys are bad."""
+    report = validation_report(_landing(spark, tables_dir))
+    rows = report.collect()  # one for each change file
+    q.warn_findings(rows)
+    return spark.createDataFrame(rows, report.schema)
 
 
 def key_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:

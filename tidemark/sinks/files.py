@@ -69,5 +69,6 @@ def read_table(spark: SparkSession, path: str, fmt: str, schema: StructType | No
     if schema is not None:
         reader = reader.schema(schema)
     if fmt == "csv":
-        return reader.options(**_CSV_OPTIONS, multiLine="true").csv(path)
+        # A quoted empty field is an empty text, an unquoted one is missing: no text equals the reader's null marker.
+        return reader.options(**_CSV_OPTIONS, multiLine="true", nullValue="\x00missing\x00", emptyValue="").csv(path)
     return reader.options(**_JSON_OPTIONS).json(path)

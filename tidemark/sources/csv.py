@@ -73,8 +73,12 @@ def csv_entries(spark: SparkSession, folder: str) -> dict[str, str]:
     """Table stem -> path for entries ending in exactly ``.csv`` (case-sensitive)."""
     out = {}
     for e in sorted(list_folder(spark, folder), key=lambda e: e.name):
-        if e.name.endswith(".csv") and not e.name.startswith((".", "_")):
-            out[e.name[: -len(".csv")]] = e.path
+        if not e.name.endswith(".csv"):
+            continue
+        if e.name.startswith((".", "_")):
+            log.warning("Ignoring %s: Spark takes files with such names for hidden ones", e.path)
+            continue
+        out[e.name[: -len(".csv")]] = e.path
     return out
 
 
@@ -101,9 +105,11 @@ def _kind_aggregates(columns: list[str]) -> list:
     aggs = []
     for c in columns:
         v = F.col(c)
+        # Whole numbers beyond 64 bits stay text, or their last digits would be lost.
+        fits = ~v.rlike(_INTEGER) | v.try_cast("bigint").isNotNull()
         aggs += [
-            F.coalesce(F.bool_and(v.rlike(_INTEGER)), F.lit(True)).alias(f"{c}\x00bigint"),
-            F.coalesce(F.bool_and(v.rlike(_DECIMAL)), F.lit(True)).alias(f"{c}\x00double"),
+            F.coalesce(F.bool_and(v.rlike(_INTEGER) & fits), F.lit(True)).alias(f"{c}\x00bigint"),
+            F.coalesce(F.bool_and(v.rlike(_DECIMAL) & fits), F.lit(True)).alias(f"{c}\x00double"),
             F.coalesce(F.bool_and(v.rlike(_BOOLEAN)), F.lit(True)).alias(f"{c}\x00boolean"),
             F.count(v).alias(f"{c}\x00values"),
         ]
@@ -194,6 +200,9 @@ def scan_landing_folders(spark: SparkSession, root: str, snapshot_folder: str =
         change_texts = [
             null_tokens(read_csv_text(spark, p)).withColumn("source_file", F.lit(rel)) for rel, p in files.get(table, [])
         ]
+        for t, (rel, _) in zip(change_texts, files.get(table, [])):
+            if "action" not in t.columns:
+                raise ValueError(f"change file {rel} has no 'action' column")
         united = None
         for t in change_texts:
             united = t if united is None else united.unionByName(t, allowMissingColumns=True)

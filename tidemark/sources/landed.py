@@ -153,6 +153,9 @@ class Landing:
         """The table's change rows, routed, aligned by header, with period and action."""
         if table not in self._feeds:
             files = self.change_files(table)
+            for f in files:
+                if f.header is not None and "action" not in f.header:
+                    raise ValueError(f"change file {f.path} has no 'action' column")
             headers = {f.path: list(f.header) if f.header is not None else None for f in files}
             self._feeds[table] = change_feed(
                 self.change_rows[table], table, headers, self.change_folder, [f.path for f in files]

@@ -30,12 +30,13 @@ from pyspark.sql.types import StructType
 
 from tidemark.functions.text import DELETE, action_kind
 from tidemark.operators import quality as q
-from tidemark.operators.changes import ACTION, FEED_COLUMNS, PERIOD, SOURCE_FILE, change_feed, valid_changes
+from tidemark.operators.changes import ACTION, FEED_COLUMNS, PERIOD, change_feed, valid_changes
 
 log = logging.getLogger("tidemark")
 
 _ROW_PERIOD = "_state_period"
 _TOMBSTONE = "_state_deleted"
+_BATCH = "batch"
 
 
 def change_file_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
@@ -166,9 +167,10 @@ def start_quarantine(stream: DataFrame, key: str, out_dir: str, checkpoint: str,
 
 
 class ChangeActivitySink:
-    """Per-file partial counts of change rows, so a file read twice is counted once.
+    """Partial counts of change rows per micro-batch, so a repeated batch is counted once.
 
-    Each batch overwrites the partitions of the files it read (dynamic
+    The stream reads every file in one batch only, whatever number of files a
+    month's rows come in.  A batch overwrites its own partition (dynamic
     partition overwrite), storing rows per (period, kind, key).  The final
     counts aggregate those partials, which keeps distinct keys exact.
     """
@@ -182,9 +184,10 @@ class ChangeActivitySink:
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         feed = change_feed(batch, self.table)
         kind = action_kind(F.col(ACTION))
-        partial = feed.groupBy(SOURCE_FILE, PERIOD, kind.alias("kind"), F.col(self.key)).agg(F.count("*").alias("rows"))
+        partial = feed.groupBy(PERIOD, kind.alias("kind"), F.col(self.key)).agg(F.count("*").alias("rows"))
+        partial = partial.withColumn(_BATCH, F.lit(batch_id))
         (partial.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(SOURCE_FILE).parquet(self.out_dir))
+         .partitionBy(_BATCH).parquet(self.out_dir))
 
     def counts(self) -> DataFrame:
         partial = self.spark.read.parquet(self.out_dir)
