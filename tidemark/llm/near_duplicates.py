@@ -37,9 +37,9 @@ from tidemark.llm.similarity import least_common, possible_pairs, spanning_links
 from tidemark.llm.words import Words, mix, signed, slices
 
 ALONE, PAIRED, FOLLOWER, DOCUMENT = range(4)
-MOST_TOKENS = 1_000_000
+MOST_TOKENS = 2_000_000
 SKETCH_BYTES = 64
-SPARE = 20  # one more shared prefix token is asked for with every so many tokens of a set
+SPARE = 7  # one more shared prefix token is asked for with every so many tokens of a set
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
