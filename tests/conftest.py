@@ -8,9 +8,13 @@ import math
 import os
 import tempfile
 import time
+from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 
+from tidemark.plans.replay_sql import centers_state
+from tidemark.plans.reports_sql import ETL_RUN_SQL, clean_cte
 from tidemark.session import build_session
 
 # Instants collected from Spark become naive datetimes in the process zone;
@@ -56,6 +60,65 @@ def duck_connection(folder: str):
     return con
 
 
+STAR = pa.schema([
+    ("interaction_id", pa.int64()), ("channel", pa.string()), ("contact_center_id", pa.string()),
+    ("interaction_start", pa.timestamp("us")), ("call_duration_minutes", pa.int64()),
+    ("contact_center_name", pa.string()), ("department", pa.string()),
+])
+SUMMARY = pa.schema([
+    ("month", pa.date32()), ("channel", pa.string()), ("contact_center_name", pa.string()), ("department", pa.string()),
+    ("total_interactions", pa.int64()), ("total_calls", pa.int64()), ("total_call_duration", pa.int64()),
+])
+
+
+def star_rows(con, interactions: str, centers: str) -> list[dict]:
+    """Every interaction once for each centre of its id and each category of its id, looked up one by one."""
+
+    def lookup(sql: str) -> dict:
+        found = defaultdict(list)
+        for key, name in con.sql(sql).fetchall():
+            if key is not None:
+                found[key].append(name)
+        return found
+
+    names = lookup(centers)
+    departments = lookup("SELECT category_id, department FROM service_categories")
+    rows = []
+    for fact in con.sql(interactions).to_arrow_table().to_pylist():
+        for name in names.get(fact["contact_center_id"], [None]):
+            for department in departments.get(fact["category_id"], [None]):
+                row = fact | {"contact_center_name": name, "department": "Unknown" if department is None else department}
+                rows.append({column: row[column] for column in STAR.names})
+    return rows
+
+
+def summary_rows(star: list[dict]) -> list[dict]:
+    """The monthly summary, counted row by row."""
+    groups = defaultdict(list)
+    for r in star:
+        month = r["interaction_start"] and r["interaction_start"].date().replace(day=1)
+        groups[month, r["channel"], r["contact_center_name"], r["department"]].append(r)
+    rows = []
+    for key, members in groups.items():
+        ids = {r["interaction_id"] for r in members} - {None}
+        minutes = [r["call_duration_minutes"] for r in members if r["call_duration_minutes"] is not None]
+        figures = len(ids), len(ids) if key[1] == "phone" else 0, sum(minutes) if minutes else None
+        rows.append(dict(zip(SUMMARY.names, key + figures)))
+    return rows
+
+
+def add_report_tables(con) -> None:
+    """``star``, ``summary`` and ``snapshot_summary``, which the reference SQL of the analyses reads."""
+    star = star_rows(con, ETL_RUN_SQL, f"WITH {centers_state()} SELECT contact_center_id, contact_center_name FROM centers")
+    # The same centres name the snapshot's interactions: only the interactions' changes count.
+    snapshot = clean_cte("clean", "(SELECT *, NULL::VARCHAR AS queue FROM interactions)")
+    before = star_rows(con, f"WITH {snapshot} SELECT * FROM clean",
+                       f"WITH {centers_state()} SELECT contact_center_id, contact_center_name FROM centers")
+    tables = {"star": (star, STAR), "summary": (summary_rows(star), SUMMARY), "snapshot_summary": (summary_rows(before), SUMMARY)}
+    for name, (rows, schema) in tables.items():
+        con.register(name, pa.Table.from_pylist(rows, schema))
+
+
 def _norm(v):
     if v is None:
         return None

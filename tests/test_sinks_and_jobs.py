@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import reports as rp
 from tidemark.plans.jobs import apply_new_periods, run_job, store_state
 from tidemark.plans.tables import CurrentTables
-from tidemark.sinks.catalog import create_report_view
+from tidemark.sinks.catalog import create_report_view, ensure_database, only_run
 from tidemark.sinks.files import read_table, write_table
 from tidemark.sources.csv import landing_from_csv, read_csv_text, scan_landing_folders
 from tidemark.sources.landed import read_landed_tables
@@ -240,3 +240,22 @@ def test_date_text_is_midnight_utc(spark):
 
     row = spark.createDataFrame([("2025-01-05",)], "t string").select(utc_wall_clock("t")).first()
     assert row[0] == dt.datetime(2025, 1, 5)
+
+
+def test_a_second_run_on_a_database_is_refused(spark):
+    db = "tidemark_test_guard"
+    ensure_database(spark, db, fresh("guard"))
+    with only_run(spark, db):
+        with pytest.raises(RuntimeError, match="another run"), only_run(spark, db):
+            pass
+    with only_run(spark, db):
+        pass
+
+
+def test_a_record_over_two_lines_needs_the_multiline_option(spark):
+    path = fresh("lines") + ".csv"
+    with open(path, "w") as f:
+        f.write('k,v,n\n1,"made up\ntext",2\n3,x,4\n')
+    with pytest.raises(Exception, match="(?i)malformed"):
+        read_csv_text(spark, path).select("k").collect()
+    assert [r.v for r in read_csv_text(spark, path, multiline=True).collect()] == ["made up\ntext", "x"]

@@ -114,13 +114,15 @@ def test_streaming_activity_counts_every_part_of_a_file(spark):
     assert bag(sink.counts().select(*batch.columns)) == bag(batch)
 
 
-def test_replayed_batch_recomputes_the_same_version(spark):
+def test_a_repeated_batch_is_applied_once_and_stores_its_own_rows_only(spark):
     base = spark.createDataFrame(BASE, "k string, v string")
     root = tempfile.mkdtemp(prefix="tidemark-replayed-")
     replayer = StreamingReplay(base, "t", "k", f"{root}/state")
+    assert bag(replayer.state()) == bag(base)
     first = spark.createDataFrame([(k, a, v, path("202502")) for k, a, v in FILES["202502"]], SCHEMA)
     replayer.apply_batch(first, 0)
     once = bag(replayer.state())
     replayer.apply_batch(first, 0)
     assert bag(replayer.state()) == once
     assert bag(replayer.state().where(F.col("k") == "C")) == Counter({("C", "c2"): 2})
+    assert spark.read.parquet(replayer.changes_dir).count() == 5  # all but the unknown action

@@ -15,13 +15,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.time import minutes_between_instants, minutes_between_wall_clock, month_start
+from tidemark.functions.time import minutes_between_instants, minutes_between_wall_clock
 
 PHONE = "phone"
 UNKNOWN_DEPARTMENT = "Unknown"
 CENTER_KEY = "contact_center_id"
 CATEGORY_KEY = "category_id"
 
+# The monthly summary's computed columns as SQL expressions over the star join.  The DataFrame summary and the catalog view
+# are both made from them.  Channel is a grouping key, so the calls are the distinct ids of phone groups and 0 elsewhere.
+SUMMARY_MONTH = "trunc(to_date(interaction_start), 'month')"
+SUMMARY_LABELS = ("channel", "contact_center_name", "department")
+SUMMARY_FIGURES = {
+    "total_interactions": "count(DISTINCT interaction_id)",
+    "total_calls": f"if(channel = '{PHONE}', count(DISTINCT interaction_id), 0L)",
+    "total_call_duration": "bigint(sum(call_duration_minutes))",
+}
+
 
 def attach_centers(facts: DataFrame, centers: DataFrame) -> DataFrame:
     """Left-join centre names on exactly equal ids; nulls match nothing.
@@ -55,17 +65,10 @@ def star_join_detail(facts: DataFrame, centers: DataFrame, categories: DataFrame
 def support_summary(star: DataFrame) -> DataFrame:
     """One row per (month, channel, centre name, department).
 
-    ``total_calls`` counts distinct phone ids.  Because ``channel`` is a
-    grouping key, it is the distinct id count of phone groups and 0 elsewhere,
-    which needs a single distinct aggregation instead of two.
+    ``total_calls`` counts distinct phone ids, with a single distinct aggregation.
     """
-    month = month_start(F.col("interaction_start")).alias("month")
-    ids = F.count_distinct("interaction_id")
-    return star.groupBy(month, "channel", "contact_center_name", "department").agg(
-        ids.alias("total_interactions"),
-        F.when(F.col("channel") == PHONE, ids).otherwise(F.lit(0)).cast("bigint").alias("total_calls"),
-        F.sum("call_duration_minutes").cast("bigint").alias("total_call_duration"),
-    )
+    return star.groupBy(F.expr(SUMMARY_MONTH).alias("month"), *SUMMARY_LABELS).agg(
+        *[F.expr(figure).alias(name) for name, figure in SUMMARY_FIGURES.items()])
 
 
 def quarter_volume_by_center(summary: DataFrame, quarter: int = 1, year: int | None = None) -> DataFrame:

@@ -120,10 +120,11 @@ def validate_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     landing = _landing(spark, tables_dir)
     keys = {t: landing.key(t) for t in landing.tables}
     out = q.table_profiles(landing.snapshots, keys)
-    for r in out.collect():
+    rows = out.collect()  # one for each table
+    for r in rows:
         if r.null_keys or r.duplicate_keys:
             log.warning("[%s] snapshot: %d null keys, %d repeated keys", r.table_name, r.null_keys, r.duplicate_keys)
-    return out
+    return spark.createDataFrame(rows, out.schema)
 
 
 def check_null_keys(spark: SparkSession, tables_dir: str) -> DataFrame:

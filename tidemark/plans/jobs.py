@@ -24,8 +24,8 @@ from tidemark.operators.cleaning import sort_by_key
 from tidemark.operators import reports as rp
 from tidemark.plans.replay import validation_report
 from tidemark.plans.tables import CurrentTables
-from tidemark.session import work_dir
-from tidemark.sinks.catalog import create_report_view, ensure_database, save_table
+from tidemark.session import database_dir, work_dir
+from tidemark.sinks.catalog import create_report_view, ensure_database, only_run, save_table
 from tidemark.sinks.files import check_format, read_table, table_path, write_table
 from tidemark.sources.landed import Landing, read_landed_tables
 
@@ -123,8 +123,10 @@ def export_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _catalog_run(spark: SparkSession, tables_dir: str, db: str, mode: str = "overwrite") -> JobRun:
-    location = work_dir(spark, f"catalog-{db}")
-    return run_job(read_landed_tables(spark, tables_dir), catalog_db=db, mode=mode, catalog_location=location)
+    """One run into the warehouse.  A second run on the same database is refused until the first one ends."""
+    ensure_database(spark, db, database_dir(spark, db))
+    with only_run(spark, db):
+        return run_job(read_landed_tables(spark, tables_dir), catalog_db=db, mode=mode)
 
 
 def publish_to_catalog(spark: SparkSession, tables_dir: str, db: str = DEFAULT_DATABASE,
@@ -135,7 +137,7 @@ def publish_to_catalog(spark: SparkSession, tables_dir: str, db: str = DEFAULT_D
 
 
 def catalog_refresh_job(spark: SparkSession, tables_dir: str, db: str = DEFAULT_DATABASE) -> DataFrame:
-    """Rebuild and overwrite every catalog table; one row per stored table with its size."""
+    """Rebuild and overwrite every catalog table, one run at a time; one row per stored table with its size."""
     run = _catalog_run(spark, tables_dir, db)
     parts = []
     for name, table in run.catalog_tables.items():

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from tidemark.plans.replay_sql import REPLAY_CHANGES_SQL, centers_state, interactions_state
-from tidemark.plans.reports_sql import ETL_RUN_SQL, SUPPORT_SUMMARY_SQL, clean_cte
+from tidemark.plans.reports_sql import ETL_RUN_SQL, clean_cte
 
 _SELECTED = "period IN ('202503', '202505', '202507')"
 
@@ -21,6 +21,4 @@ SELECT 'interactions' AS table_name, count(*)::BIGINT AS row_count, 12 AS column
 UNION ALL SELECT 'contact_centers', count(*)::BIGINT, 5 FROM centers
 UNION ALL SELECT 'service_categories', count(*)::BIGINT, 3 FROM service_categories"""
 
-SUPPORT_REPORT_JOB_SQL = SUPPORT_SUMMARY_SQL
-
 INCREMENTAL_APPLY_NEW_PERIODS_SQL = REPLAY_CHANGES_SQL

@@ -1,8 +1,8 @@
 """Reference SQL (DuckDB dialect) stating what the report jobs return.
 
-The summary is restated the way an analyst writes it over the published
-tables: a left-joined star grouped by month, channel, centre name and
-department.
+The analyses read three relations besides the landed tables: ``star`` (every
+current interaction with its centre and department), ``summary`` (the monthly
+summary of it) and ``snapshot_summary`` (the same before any change).
 """
 
 from __future__ import annotations
@@ -48,48 +48,11 @@ def instants_cte(name: str = "inst", state: str = "state") -> str:
 )"""
 
 
-def star_cte(name: str = "star", facts: str = "clean") -> str:
-    return f"""{name} AS (
-  SELECT i.*, cc.contact_center_name, coalesce(sc.department, 'Unknown') AS department
-  FROM {facts} i
-  LEFT JOIN centers cc ON i.contact_center_id = cc.contact_center_id
-  LEFT JOIN service_categories sc ON i.category_id = sc.category_id
-)"""
-
-
-def summary_cte(name: str = "summary", star: str = "star") -> str:
-    return f"""{name} AS (
-  SELECT date_trunc('month', interaction_start)::DATE AS month, channel, contact_center_name, department,
-         count(DISTINCT interaction_id)::BIGINT AS total_interactions,
-         count(DISTINCT CASE WHEN channel = 'phone' THEN interaction_id END)::BIGINT AS total_calls,
-         sum(call_duration_minutes)::BIGINT AS total_call_duration
-  FROM {star}
-  GROUP BY 1, 2, 3, 4
-)"""
-
-
-BASE = f"WITH {interactions_state()},\n{centers_state()},\n{clean_cte()},\n{star_cte()},\n{summary_cte()}\n"
 BASE_INSTANTS = f"WITH {interactions_state()},\n{centers_state()},\n{instants_cte()}\n"
 
 ETL_RUN_SQL = f"WITH {interactions_state()},\n{clean_cte()}\nSELECT * FROM clean"
 
-STAR_JOIN_DETAIL_SQL = BASE + """SELECT interaction_id, channel, contact_center_id, contact_center_name, department,
-       interaction_start, call_duration_minutes FROM star"""
-
-SUPPORT_SUMMARY_SQL = BASE + "SELECT * FROM summary"
-
-QUARTER_VOLUME_BY_CENTER_SQL = BASE + """SELECT 'Q' || quarter(month) || ' ' || year(month) AS quarter, contact_center_name,
-       sum(total_interactions)::BIGINT AS total_interactions
-FROM summary WHERE quarter(month) = 1 GROUP BY 1, 2"""
-
-Q1_2025_VOLUME_BY_CENTER_SQL = BASE + """SELECT contact_center_name, sum(total_interactions)::BIGINT AS total_interactions
-FROM summary WHERE quarter(month) = 1 AND year(month) = 2025 GROUP BY 1"""
-
-RANK_MONTHS_SQL = BASE + """SELECT month, sum(total_interactions)::BIGINT AS total_interactions,
-       (rank() OVER (ORDER BY sum(total_interactions) DESC))::INTEGER AS rank
-FROM summary GROUP BY 1"""
-
-RANK_CALL_DURATION_SQL = BASE + """, sums AS (
+RANK_CALL_DURATION_SQL = """WITH sums AS (
   SELECT contact_center_name, sum(total_call_duration) AS m, sum(total_calls) AS c
   FROM summary WHERE channel = 'phone' GROUP BY 1
 )
@@ -124,12 +87,12 @@ AGENT_WORK_TIME_SQL = BASE_INSTANTS + """SELECT cc.contact_center_name,
 FROM inst i LEFT JOIN centers cc ON i.contact_center_id = cc.contact_center_id
 WHERE i.channel = 'phone' GROUP BY 1"""
 
-DEPARTMENT_QUARTER_VOLUME_SQL = BASE + """SELECT year(month)::INTEGER AS year, quarter(month)::INTEGER AS quarter, department,
+DEPARTMENT_QUARTER_VOLUME_SQL = """SELECT year(month)::INTEGER AS year, quarter(month)::INTEGER AS quarter, department,
        sum(total_interactions)::BIGINT AS total_interactions, sum(total_calls)::BIGINT AS total_calls,
        sum(total_call_duration)::BIGINT AS total_call_duration
 FROM summary WHERE month IS NOT NULL GROUP BY 1, 2, 3"""
 
-CENTER_SCORECARD_SQL = BASE + """, g AS (
+CENTER_SCORECARD_SQL = """WITH g AS (
   SELECT month, contact_center_name, sum(total_interactions)::BIGINT AS interactions,
          sum(total_calls)::BIGINT AS calls,
          sum(CASE WHEN channel = 'phone' THEN total_call_duration END) AS pm
@@ -140,7 +103,7 @@ SELECT month, contact_center_name, interactions, calls,
        (rank() OVER (PARTITION BY month ORDER BY interactions DESC))::INTEGER AS rank_in_month
 FROM g"""
 
-DAILY_VOLUME_BY_CENTER_SQL = BASE + """SELECT interaction_start::DATE AS day, contact_center_name,
+DAILY_VOLUME_BY_CENTER_SQL = """SELECT interaction_start::DATE AS day, contact_center_name,
        count(DISTINCT interaction_id)::BIGINT AS interactions,
        count(DISTINCT CASE WHEN channel = 'phone' THEN interaction_id END)::BIGINT AS calls
 FROM star WHERE interaction_start IS NOT NULL GROUP BY 1, 2"""
@@ -153,7 +116,7 @@ SELECT weekday, hour, count(DISTINCT interaction_id)::BIGINT AS interactions,
        count(DISTINCT interaction_id)::DOUBLE / (SELECT count(DISTINCT interaction_id) FROM rows) AS share
 FROM rows GROUP BY 1, 2"""
 
-CHANNEL_MIX_BY_MONTH_SQL = BASE + """, g AS (
+CHANNEL_MIX_BY_MONTH_SQL = """WITH g AS (
   SELECT month, channel, sum(total_interactions)::BIGINT AS interactions FROM summary
   WHERE month IS NOT NULL GROUP BY 1, 2
 )
@@ -161,39 +124,39 @@ SELECT month, channel, interactions,
        interactions::DOUBLE / nullif(sum(interactions) OVER (PARTITION BY month), 0) AS share
 FROM g"""
 
-_MONTHLY = """, monthly AS (
+_MONTHLY = """WITH monthly AS (
   SELECT contact_center_name, month, sum(total_interactions)::BIGINT AS interactions
   FROM summary WHERE month IS NOT NULL GROUP BY 1, 2
 )
 """
 
-MONTH_OVER_MONTH_CHANGE_SQL = BASE + _MONTHLY + """SELECT a.contact_center_name, a.month, a.interactions, b.interactions AS previous,
+MONTH_OVER_MONTH_CHANGE_SQL = _MONTHLY + """SELECT a.contact_center_name, a.month, a.interactions, b.interactions AS previous,
        a.interactions - b.interactions AS change
 FROM monthly a LEFT JOIN monthly b
   ON b.contact_center_name IS NOT DISTINCT FROM a.contact_center_name AND b.month = a.month - INTERVAL 1 MONTH"""
 
-BUSIEST_MONTH_PER_CENTER_SQL = BASE + _MONTHLY + """SELECT contact_center_name, month, interactions FROM monthly m
+BUSIEST_MONTH_PER_CENTER_SQL = _MONTHLY + """SELECT contact_center_name, month, interactions FROM monthly m
 WHERE interactions = (SELECT max(interactions) FROM monthly x
                       WHERE x.contact_center_name IS NOT DISTINCT FROM m.contact_center_name)"""
 
-RUNNING_TOTALS_BY_CENTER_SQL = BASE + _MONTHLY + """SELECT contact_center_name, month, interactions,
+RUNNING_TOTALS_BY_CENTER_SQL = _MONTHLY + """SELECT contact_center_name, month, interactions,
        (sum(interactions) OVER (PARTITION BY contact_center_name, year(month) ORDER BY month
                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))::BIGINT AS year_to_date
 FROM monthly"""
 
-_PHONE_DURATIONS = """, calls AS (
+_PHONE_DURATIONS = """WITH calls AS (
   SELECT contact_center_name, interaction_id, call_duration_minutes FROM star
   WHERE channel = 'phone' AND call_duration_minutes IS NOT NULL
 )
 """
 
-LONGEST_CALLS_PER_CENTER_SQL = BASE + _PHONE_DURATIONS + """SELECT * FROM (
+LONGEST_CALLS_PER_CENTER_SQL = _PHONE_DURATIONS + """SELECT * FROM (
   SELECT contact_center_name, interaction_id, call_duration_minutes,
          (rank() OVER (PARTITION BY contact_center_name ORDER BY call_duration_minutes DESC))::INTEGER AS rank
   FROM calls
 ) WHERE rank <= 10"""
 
-CALL_DURATION_PERCENTILES_SQL = BASE + _PHONE_DURATIONS + """, ranked AS (
+CALL_DURATION_PERCENTILES_SQL = _PHONE_DURATIONS + """, ranked AS (
   SELECT contact_center_name, call_duration_minutes AS d,
          row_number() OVER (PARTITION BY contact_center_name ORDER BY call_duration_minutes) AS rn,
          count(*) OVER (PARTITION BY contact_center_name) AS n
@@ -213,15 +176,8 @@ RATING_DISTRIBUTION_SQL = f"WITH {interactions_state()},\n{centers_state()},\n{c
 FROM clean i LEFT JOIN centers cc ON i.contact_center_id = cc.contact_center_id
 WHERE i.satisfaction_rating IS NOT NULL GROUP BY 1, 2"""
 
-CHANGE_IMPACT_ON_SUMMARY_SQL = (
-    BASE.rstrip("\n")
-    + ",\n" + clean_cte("snap_clean", "interactions_with_queue")
-    .replace("FROM interactions_with_queue", "FROM (SELECT *, NULL::VARCHAR AS queue FROM interactions)")
-    + ",\n" + star_cte("snap_star", "snap_clean")
-    + ",\n" + summary_cte("snap_summary", "snap_star")
-    + """,
-a AS (SELECT month, contact_center_name, sum(total_interactions) AS v FROM summary GROUP BY 1, 2),
-b AS (SELECT month, contact_center_name, sum(total_interactions) AS v FROM snap_summary GROUP BY 1, 2)
+CHANGE_IMPACT_ON_SUMMARY_SQL = """WITH a AS (SELECT month, contact_center_name, sum(total_interactions) AS v FROM summary GROUP BY 1, 2),
+b AS (SELECT month, contact_center_name, sum(total_interactions) AS v FROM snapshot_summary GROUP BY 1, 2)
 SELECT coalesce(a.month, b.month) AS month,
        CASE WHEN a.v IS NOT NULL THEN a.contact_center_name ELSE b.contact_center_name END AS contact_center_name,
        coalesce(b.v, 0)::BIGINT AS before, coalesce(a.v, 0)::BIGINT AS after,
@@ -229,4 +185,3 @@ SELECT coalesce(a.month, b.month) AS month,
 FROM a FULL OUTER JOIN b
   ON a.month IS NOT DISTINCT FROM b.month AND a.contact_center_name IS NOT DISTINCT FROM b.contact_center_name
 WHERE coalesce(a.v, 0) <> coalesce(b.v, 0)"""
-)

@@ -54,6 +54,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def database_dir(spark: SparkSession, db: str) -> str:
+    """A fresh folder in the warehouse for a database that the catalog does not know yet."""
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{db}-{uuid.uuid4().hex[:12]}.db"
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder below the shared checkpoint root, unique per call."""
     return f"{checkpoint_root(spark)}/tidemark/{name}-{uuid.uuid4().hex[:12]}"

@@ -3,24 +3,17 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
-log = logging.getLogger("tidemark")
+from tidemark.operators.reports import (
+    CATEGORY_KEY, CENTER_KEY, SUMMARY_FIGURES, SUMMARY_LABELS, SUMMARY_MONTH, UNKNOWN_DEPARTMENT,
+)
 
-# The report view, restated over the published tables of one database.
-SUPPORT_SUMMARY_VIEW = """CREATE OR REPLACE VIEW {db}.{view} AS
-SELECT trunc(to_date(i.interaction_start), 'MM') AS month,
-       i.channel,
-       cc.contact_center_name,
-       coalesce(sc.department, 'Unknown') AS department,
-       count(DISTINCT i.interaction_id) AS total_interactions,
-       CAST(CASE WHEN i.channel = 'phone' THEN count(DISTINCT i.interaction_id) ELSE 0 END AS BIGINT) AS total_calls,
-       CAST(sum(i.call_duration_minutes) AS BIGINT) AS total_call_duration
-FROM {db}.interactions i
-LEFT JOIN {db}.contact_centers cc ON i.contact_center_id = cc.contact_center_id
-LEFT JOIN {db}.service_categories sc ON i.category_id = sc.category_id
-GROUP BY 1, 2, 3, 4"""
+log = logging.getLogger("tidemark")
 
 
 def ensure_database(spark: SparkSession, db: str, location: str | None = None) -> None:
@@ -29,14 +22,44 @@ def ensure_database(spark: SparkSession, db: str, location: str | None = None) -
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}{where}")
 
 
+@contextmanager
+def only_run(spark: SparkSession, db: str) -> Iterator[None]:
+    """Refuses a second run on a database while one is active.
+
+    The run holds a file in the database's folder, which only one of several
+    runs can create.  A run that was killed leaves it behind; the error names it.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{spark.catalog.getDatabase(db).locationUri}/_running")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    try:
+        fs.create(path, False).close()
+    except Py4JJavaError as e:
+        if not fs.exists(path):
+            raise
+        raise RuntimeError(f"another run on {db} is active; if none is, remove {path.toString()}") from e
+    try:
+        yield
+    finally:
+        fs.delete(path, False)
+
+
 def save_table(df: DataFrame, db: str, name: str, mode: str = "overwrite") -> str:
     table = f"{db}.{name}"
     df.write.mode(mode).saveAsTable(table)
-    log.info("Saved %s to catalog table %s", name, table)
+    log.info("%s holds %d columns, mode %s", table, len(df.columns), mode)
     return table
 
 
 def create_report_view(spark: SparkSession, db: str, view: str = "support_summary") -> str:
     """Create or replace the persistent monthly summary view over ``db``'s tables."""
-    spark.sql(SUPPORT_SUMMARY_VIEW.format(db=db, view=view))
+    figures = ", ".join(f"{figure} AS {name}" for name, figure in SUMMARY_FIGURES.items())
+    labels = ", ".join(SUMMARY_LABELS)
+    spark.sql(f"""
+        CREATE OR REPLACE VIEW {db}.{view} AS
+        WITH names AS (SELECT {CENTER_KEY}, contact_center_name FROM {db}.contact_centers),
+             departments AS (SELECT {CATEGORY_KEY}, department AS known FROM {db}.service_categories),
+             star AS (SELECT *, ifnull(known, '{UNKNOWN_DEPARTMENT}') AS department
+                      FROM {db}.interactions LEFT JOIN names USING ({CENTER_KEY}) LEFT JOIN departments USING ({CATEGORY_KEY}))
+        SELECT {SUMMARY_MONTH} AS month, {labels}, {figures} FROM star GROUP BY {SUMMARY_MONTH}, {labels}""")
     return f"{db}.{view}"

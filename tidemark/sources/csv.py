@@ -82,14 +82,20 @@ def csv_entries(spark: SparkSession, folder: str) -> dict[str, str]:
     return out
 
 
-def read_csv_text(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """All columns as text, by the file's own header, padding and quotes kept."""
+def read_csv_text(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+    """All columns as text, by the file's own header, padding and quotes kept.
+
+    Several tasks share a large file.  A record that goes on after a line break
+    inside quotes then raises; with ``multiline`` it is read, by one task a file.
+    """
     return (
         spark.read.option("header", "true")
         .option("inferSchema", "false")
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", "true" if multiline else "false")
+        .option("mode", "PERMISSIVE" if multiline else "FAILFAST")
+        .option("columnPruning", "true" if multiline else "false")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
@@ -160,9 +166,9 @@ def cast_columns(df: DataFrame, types: dict[str, str]) -> DataFrame:
     return df.select(*[cast(c) for c in df.columns])
 
 
-def scan_csv(spark: SparkSession, path: str) -> DataFrame:
+def scan_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """One CSV with its header, null tokens as null and inferred column types."""
-    text = null_tokens(read_csv_text(spark, path))
+    text = null_tokens(read_csv_text(spark, path, multiline))
     return cast_columns(text, column_kinds(text))
 
 
@@ -176,7 +182,7 @@ class CsvLanding:
 
 
 def scan_landing_folders(spark: SparkSession, root: str, snapshot_folder: str = SNAPSHOT_FOLDER,
-                         change_folder: str = CHANGE_FOLDER) -> CsvLanding:
+                         change_folder: str = CHANGE_FOLDER, multiline: bool = False) -> CsvLanding:
     """Read a landing root's snapshot and change CSVs with one type per column and table.
 
     Change files are routed by name (``<table>_delta_<YYYYMM>.csv``) to the
@@ -185,7 +191,7 @@ def scan_landing_folders(spark: SparkSession, root: str, snapshot_folder: str =
     """
     root = root.rstrip("/")
     snap_paths = csv_entries(spark, f"{root}/{snapshot_folder}")
-    texts = {t: null_tokens(read_csv_text(spark, p)) for t, p in snap_paths.items()}
+    texts = {t: null_tokens(read_csv_text(spark, p, multiline)) for t, p in snap_paths.items()}
     files: dict[str, list[tuple[str, str]]] = {}
     for stem, path in csv_entries(spark, f"{root}/{change_folder}").items():
         table, sep, period = stem.rpartition("_delta_")
@@ -198,7 +204,8 @@ def scan_landing_folders(spark: SparkSession, root: str, snapshot_folder: str =
     snapshots, changes = {}, {}
     for table, text in texts.items():
         change_texts = [
-            null_tokens(read_csv_text(spark, p)).withColumn("source_file", F.lit(rel)) for rel, p in files.get(table, [])
+            null_tokens(read_csv_text(spark, p, multiline)).withColumn("source_file", F.lit(rel))
+            for rel, p in files.get(table, [])
         ]
         for t, (rel, _) in zip(change_texts, files.get(table, [])):
             if "action" not in t.columns:
@@ -221,9 +228,8 @@ def scan_landing_folders(spark: SparkSession, root: str, snapshot_folder: str =
     return CsvLanding(snapshots, changes, files)
 
 
-
 def landing_from_csv(spark: SparkSession, root: str, snapshot_folder: str = SNAPSHOT_FOLDER,
-                     change_folder: str = CHANGE_FOLDER):
+                     change_folder: str = CHANGE_FOLDER, multiline: bool = False):
     """A :class:`~tidemark.sources.landed.Landing` over CSV folders, ready for the replay jobs.
 
     The listing (one row per entry of the two folders, with CSV headers) is
@@ -231,11 +237,11 @@ def landing_from_csv(spark: SparkSession, root: str, snapshot_folder: str = SNAP
     """
     from tidemark.sources.landed import Landing
 
-    scanned = scan_landing_folders(spark, root, snapshot_folder, change_folder)
+    scanned = scan_landing_folders(spark, root, snapshot_folder, change_folder, multiline)
     rows = []
     for folder in (snapshot_folder, change_folder):
         for e in list_folder(spark, f"{root.rstrip('/')}/{folder}"):
-            header = read_csv_text(spark, e.path).columns if e.name.endswith(".csv") else None
+            header = read_csv_text(spark, e.path, multiline).columns if e.name.endswith(".csv") else None
             rows.append((f"{folder}/{e.name}", e.size_bytes, e.modified_ms, header))
     schema = "path string, size_bytes bigint, modified_ms bigint, header array<string>"
     listing = spark.createDataFrame(rows, schema).select(

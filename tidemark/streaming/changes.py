@@ -4,23 +4,17 @@ Change files land as Parquet files (each holding one change file's rows with
 their ``source_file``) in a watched folder.  A file stream reads them, one or
 a few files per micro-batch, and ``foreachBatch`` applies each batch.
 
-The replayed state survives restarts and lost executors:
+Results survive restarts and lost executors:
 
 * the stream's checkpoint records which files were read, so a restart resumes
   after the last completed batch and never skips a file;
-* each batch writes a new state version computed only from the last committed
-  version and the batch, then appends the batch id to a commit log; a batch
-  replayed after a stop recomputes the same version, so nothing is applied
-  twice;
-* keys remember the period of their last valid change (deletes leave a
-  tombstone), so a file that arrives after a later period's file never
-  overrides it.
+* each batch overwrites a partition of its own, so a batch repeated after a
+  stop leaves the same rows and nothing is counted or applied twice.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -28,14 +22,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tidemark.functions.text import DELETE, action_kind
+from tidemark.functions.text import action_kind
 from tidemark.operators import quality as q
-from tidemark.operators.changes import ACTION, FEED_COLUMNS, PERIOD, change_feed, valid_changes
+from tidemark.operators.changes import ACTION, PERIOD, change_feed, replay, valid_changes
 
 log = logging.getLogger("tidemark")
 
-_ROW_PERIOD = "_state_period"
-_TOMBSTONE = "_state_deleted"
 _BATCH = "batch"
 
 
@@ -44,112 +36,37 @@ def change_file_stream(spark: SparkSession, folder: str, schema: StructType, fil
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-class VersionedStore:
-    """Versions of one table under ``root``: ``v=<batch>/`` folders and an append-only commit log."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def path(self, version: int) -> str:
-        return f"{self.root}/v={version}"
-
-    def committed_before(self, version: int | None = None) -> int | None:
-        try:
-            log_df = self.spark.read.parquet(f"{self.root}/_commits")
-        except AnalysisException:
-            # No batch has been committed yet.
-            return None
-        if version is not None:
-            log_df = log_df.where(F.col("version") < version)
-        row = log_df.agg(F.max("version").alias("v")).collect()[0]
-        return row.v
-
-    def latest(self) -> DataFrame | None:
-        v = self.committed_before()
-        return None if v is None else self.spark.read.parquet(self.path(v))
-
-    def write(self, df: DataFrame, version: int) -> DataFrame:
-        df.write.mode("overwrite").parquet(self.path(version))
-        self.spark.createDataFrame([(version,)], "version long").write.mode("append").parquet(f"{self.root}/_commits")
-        return self.spark.read.parquet(self.path(version))
+def _store_batch(rows: DataFrame, batch_id: int, folder: str) -> None:
+    """Write a micro-batch's rows as its own partition, which a repeated batch overwrites."""
+    (rows.withColumn(_BATCH, F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(_BATCH).parquet(folder))
 
 
 class StreamingReplay:
     """Keeps a table's replayed state current as its change files stream in.
 
-    ``after_batch`` receives the new state (data columns only) and the batch
-    id after each batch is committed, e.g. to refresh a report.
+    A batch stores its valid change rows and nothing else, so its cost follows
+    the batch and not the table.  :meth:`state` replays all stored rows on the
+    base.  The replay goes by each key's last period, so a file that arrives
+    after a later period's file never overrides it.
     """
 
-    def __init__(self, base: DataFrame, table: str, key: str, store_root: str,
-                 after_batch: Callable[[DataFrame, int], None] | None = None):
+    def __init__(self, base: DataFrame, table: str, key: str, store_root: str):
         self.base = base
         self.table = table
         self.key = key
-        self.store = VersionedStore(base.sparkSession, store_root)
-        self.after_batch = after_batch
-        self.columns: list[str] | None = None
-
-    def _initial(self, columns: list[str], feed_schema: StructType) -> DataFrame:
-        return self.base.select(
-            *[F.col(c) if c in self.base.columns else F.lit(None).cast(feed_schema[c].dataType).alias(c) for c in columns],
-            F.lit(None).cast("string").alias(_ROW_PERIOD),
-            F.lit(False).alias(_TOMBSTONE),
-        )
-
-    def _merge(self, prev: DataFrame, feed: DataFrame, columns: list[str]) -> DataFrame:
-        valid = valid_changes(feed)
-        is_delete = F.col("kind") == DELETE
-        def value(c: str):
-            if c not in feed.columns:
-                return F.lit(None).cast(prev.schema[c].dataType).alias(c)
-            # A tombstone keeps only the key.
-            return F.col(c) if c == self.key else F.when(~is_delete, F.col(c)).alias(c)
-
-        incoming = valid.select(
-            *[value(c) for c in columns],
-            F.col(PERIOD).alias(_ROW_PERIOD),
-            is_delete.alias(_TOMBSTONE),
-        )
-        rows = prev.unionByName(incoming)
-        # Per key: the last period, and whether it holds an upsert (struct order: period, then upsert flag).
-        last = rows.where(F.col(_ROW_PERIOD).isNotNull()).groupBy(F.col(self.key).alias("_k")).agg(
-            F.max(F.struct(F.col(_ROW_PERIOD).alias("p"), (~F.col(_TOMBSTONE)).alias("u"))).alias("_last")
-        )
-        joined = rows.join(last, rows[self.key].eqNullSafe(last["_k"]), "left")
-        at_last = F.col(_ROW_PERIOD) == F.col("_last.p")
-        keep = (
-            (F.col(_ROW_PERIOD).isNull() & F.col("_last").isNull())
-            | (at_last & ~F.col(_TOMBSTONE))
-            | (at_last & F.col(_TOMBSTONE) & ~F.col("_last.u"))
-        )
-        kept = joined.where(keep).select(*columns, _ROW_PERIOD, _TOMBSTONE)
-        return kept.where(~F.col(_TOMBSTONE)).unionByName(
-            kept.where(F.col(_TOMBSTONE)).dropDuplicates([self.key, _ROW_PERIOD])
-        )
+        self.changes_dir = f"{store_root.rstrip('/')}/changes"
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        feed = change_feed(batch, self.table)
-        columns = list(self.base.columns) + [c for c in feed.columns if c not in self.base.columns and c not in FEED_COLUMNS]
-        prev_version = self.store.committed_before(batch_id)
-        if prev_version is None:
-            prev = self._initial(columns, feed.schema)
-        else:
-            prev = self.store.spark.read.parquet(self.store.path(prev_version))
-        state = self.store.write(self._merge(prev, feed, columns), batch_id)
-        log.info("[%s] batch %d applied", self.table, batch_id)
-        if self.after_batch is not None:
-            self.after_batch(self.current(state), batch_id)
-
-    @staticmethod
-    def current(state: DataFrame) -> DataFrame:
-        """Data columns of the live rows of a stored state version."""
-        return state.where(~F.col(_TOMBSTONE)).drop(_ROW_PERIOD, _TOMBSTONE)
+        _store_batch(valid_changes(change_feed(batch, self.table)).drop("kind"), batch_id, self.changes_dir)
+        log.info("[%s] batch %d stored", self.table, batch_id)
 
     def state(self) -> DataFrame:
-        latest = self.store.latest()
-        return self.base if latest is None else self.current(latest)
+        try:
+            stored = self.base.sparkSession.read.parquet(self.changes_dir)
+        except AnalysisException:
+            return self.base  # no change row has arrived yet
+        return replay(self.base, stored.drop(_BATCH), self.key)
 
     def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         writer = stream.writeStream.foreachBatch(self.apply_batch).option("checkpointLocation", checkpoint)
@@ -170,9 +87,8 @@ class ChangeActivitySink:
     """Partial counts of change rows per micro-batch, so a repeated batch is counted once.
 
     The stream reads every file in one batch only, whatever number of files a
-    month's rows come in.  A batch overwrites its own partition (dynamic
-    partition overwrite), storing rows per (period, kind, key).  The final
-    counts aggregate those partials, which keeps distinct keys exact.
+    month's rows come in.  A batch stores rows per (period, kind, key).  The
+    final counts aggregate those partials, which keeps distinct keys exact.
     """
 
     def __init__(self, spark: SparkSession, table: str, key: str, out_dir: str):
@@ -185,9 +101,7 @@ class ChangeActivitySink:
         feed = change_feed(batch, self.table)
         kind = action_kind(F.col(ACTION))
         partial = feed.groupBy(PERIOD, kind.alias("kind"), F.col(self.key)).agg(F.count("*").alias("rows"))
-        partial = partial.withColumn(_BATCH, F.lit(batch_id))
-        (partial.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(_BATCH).parquet(self.out_dir))
+        _store_batch(partial, batch_id, self.out_dir)
 
     def counts(self) -> DataFrame:
         partial = self.spark.read.parquet(self.out_dir)
