@@ -28,6 +28,7 @@ from tidemark.llm.words import SpanHashes, byte_values, slices, text_bytes
 
 SPAN_BYTES = 16
 SAMPLE = 48
+HASHED_BYTES = 1 << 20  # texts hashed at once; a longer text is hashed alone, at about 100 bytes of memory for each of its own
 # Lengths of the hashed beginnings, up to 2**40 bytes.
 LENGTHS = np.unique(np.round(2 ** (np.arange(161) / 4)).astype(np.int64))
 
@@ -134,7 +135,7 @@ def compare_texts(rows: DataFrame, text: str, others: list[str], keep: list[str]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, text):
+            for part in slices(batch, text, HASHED_BYTES):
                 prints = [fingerprints(part[c]) for c in columns]
                 yield pa.record_batch(
                     [*(part[c] for c in keep), *(pa.array(map(str, p), pa.string()) for p in prints),
