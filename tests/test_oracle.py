@@ -8,14 +8,14 @@ from collections import Counter
 import pytest
 
 from tests.conftest import SUMMARY, add_report_tables, assert_same_rows, duck_connection, normalized, tables_dir
-from tidemark.plans import audit, audit_sql, jobs, jobs_sql, replay, replay_sql, reports, reports_sql
+from tidemark.plans import audit, audit_sql, history, history_sql, jobs, jobs_sql, replay, replay_sql, reports, reports_sql
 
-JOB_MODULES = (replay, audit, reports, jobs)
+JOB_MODULES = (replay, audit, reports, jobs, history)
 
 
 def _pairs():
     pairs = []
-    for mod in (replay_sql, audit_sql, reports_sql, jobs_sql):
+    for mod in (replay_sql, audit_sql, reports_sql, jobs_sql, history_sql):
         for const in sorted(dir(mod)):
             if const.endswith("_SQL"):
                 name = const[: -len("_SQL")].lower()
