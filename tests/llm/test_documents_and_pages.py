@@ -28,6 +28,16 @@ def test_main_text(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<p>One <svg-icon name=a></svg-icon>two</p><video-js></video-js><p>Three", "One two\nThree"),
+    ("<p>One <svg viewBox='0 0 1 1'/>two <math/>three", "One two three"),
+    ("<p>One <svg a='/>'><text>drawn</text></svg >two <svg href=a/><text>drawn</text></svg>three", "One two three"),
+    ("<p>One <script src=a />var a</script x>two", "One two"),
+])
+def test_only_whole_skipped_elements_go(page, text):
+    assert main_text(page) == text
+
+
 def test_open_blocks_follow_their_neighbours():
     page = f"<ul><li><a href=a>One</a></li><li><a href=b>Two</a></li></ul>{STORY}<p>Yes.</p>"
     assert main_text(page).endswith("dog.\nYes.") and "One" not in main_text(page)

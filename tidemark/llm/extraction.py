@@ -40,10 +40,15 @@ une vous
 al como con del el ella en entre era es esta este fue ha la las lo los más no para pero por que se sin su sus un una y ya
 """.split())
 
+# The inside of a tag after its name.  Quotes hold a value only after an equals sign; an unquoted value may end in a slash.
+_VALUE = r"""=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+)"""
+_INSIDE = rf"(?:[^>=]++|{_VALUE}|=)*+"
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|template|noscript|textarea|title|svg|math|select|iframe|object|canvas|audio|video)\b[^>]*+>.*?(?:</\1\s*+>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*+)((?:\"[^\"]*+\"|'[^']*+'|[^>])*+)>"
+    rf"|<(?:svg|math)(?=[\s/])(?:[^>=]|{_VALUE})*?/>"
+    r"|<(script|style|template|noscript|textarea|title|svg|math|select|iframe|object|canvas|audio|video)(?=[\s/>])"
+    rf"{_INSIDE}>.*?(?:</\1(?=[\s/>])[^>]*+>|\Z)"
+    rf"|<(/?)([a-z][^\s/>]*+)({_INSIDE})>"
     r"|<[!?/][^>]*+>",
     re.S | re.I,
 )
