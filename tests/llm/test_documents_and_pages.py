@@ -38,6 +38,17 @@ def test_only_whole_skipped_elements_go(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize("element, kept", [
+    ("body class='page has-sidebar'", True), ("article class='post comments-open' id=share", True), ("main id=search", True),
+    ("div class='right-sidebar no-comments'", True), ("section title='The hidden valley'", True), ("div data-a='x class=ad' data-hidden", True),
+    ("div class='box site-footer'", False), ("div id = 'comments'", False), ("div class=widget-2", False), ("section hidden", False),
+    ("div title='a > b' hidden", False), ("main hidden", False), ("div style='display: none'", False),
+])
+def test_boilerplate_is_told_by_whole_names(element, kept):
+    page = f"<{element}>{STORY}</{element.split()[0]}>"
+    assert main_text(page).startswith("It was") == kept
+
+
 def test_open_blocks_follow_their_neighbours():
     page = f"<ul><li><a href=a>One</a></li><li><a href=b>Two</a></li></ul>{STORY}<p>Yes.</p>"
     assert main_text(page).endswith("dog.\nYes.") and "One" not in main_text(page)

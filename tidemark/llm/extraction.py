@@ -52,7 +52,7 @@ _TAG = re.compile(
     r"|<[!?/][^>]*+>",
     re.S | re.I,
 )
-_ATTRIBUTE = re.compile(r"""\b(class|id|role|itemprop|hidden|aria-hidden|style)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
+_ATTRIBUTE = re.compile(rf"([^\s/>=]++)(?:\s*+({_VALUE}))?+")
 _NAME = re.compile(r"[a-z]+")
 
 # Elements that nest and hold blocks; others that end a block.
@@ -67,6 +67,10 @@ ad ads adsense advert advertisement adverts banner breadcrumb breadcrumbs commen
 gdpr login masthead menu modal nav navbar navigation newsletter notice notification pager pagination popup promo promoted
 recommended related replies respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget
 """.split())
+# Words that may stand beside those in a name, as in site-footer.  Any other makes it another name: has-sidebar, right-sidebar.
+BESIDE_OUT_NAMES = frozenset("area bar block bottom box button buttons form icons links list posts section site top".split())
+# The text itself lies in these, so their class names, which often tell of other parts of the page, do not count.
+TEXT_TAGS = frozenset("article body main".split())
 
 
 @dataclass
@@ -77,20 +81,26 @@ class Block:
     good: bool | None = None
 
 
+def _is_out_name(name: str) -> bool:
+    """Whether a whole class name or id means boilerplate."""
+    words = set(_NAME.findall(name))
+    return not words.isdisjoint(OUT_NAMES) and words <= OUT_NAMES | BESIDE_OUT_NAMES
+
+
 def _is_out(tag: str, attributes: str, in_article: bool) -> tuple[bool, bool]:
     """Whether an element is boilerplate, and whether it marks the article."""
     out, article = tag in OUT_TAGS or tag == "header" and not in_article, tag in ("article", "main")
     for name, value in _ATTRIBUTE.findall(attributes):
-        name, value = name.lower(), value.strip("\"'").lower()
+        name, value = name.lower(), value.lstrip("= \t\r\n\f").strip("\"'").lower()
         if name == "role":
             out, article = out or value in OUT_ROLES, article or value in ("main", "article")
         elif name == "itemprop":
             article = article or value == "articlebody"
         elif name in ("class", "id"):
-            out = out or not OUT_NAMES.isdisjoint(_NAME.findall(value))
+            out = out or tag not in TEXT_TAGS and any(map(_is_out_name, value.split()))
         elif name == "style":
             out = out or "display:none" in value.replace(" ", "")
-        else:
+        elif name in ("hidden", "aria-hidden"):
             out = out or value != "false"
     return out, article
 
