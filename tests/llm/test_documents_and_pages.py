@@ -54,6 +54,17 @@ def test_open_blocks_follow_their_neighbours():
     assert main_text(page).endswith("dog.\nYes.") and "One" not in main_text(page)
 
 
+@pytest.mark.parametrize("inside, text", [
+    ("<h1><a href=a>Sea</a></h1><p>Yes.</p><p>See <a href=b>the map</a></p>", "Sea\nYes.\nSee the map"),
+    ("<h1><a href=a>Sea</a></h1>", "Sea"),
+    ("<p>Yes.</p><ul><li><a href=a>One</a></li><li><a href=b>Two</a></li></ul>", "Yes."),
+    ("<ul><li>A boat with two sails</li><li><a href=b>A net</a></li></ul>", "A boat with two sails\nA net"),
+    ("<h1><a href=a>Sea</a></h1><p><a href=a>One</a></p><p><a href=b>Two</a></p><p><a href=c>Three</a></p><p>Yes.</p>", "Sea\nYes."),
+])
+def test_only_linked_lists_leave_an_article(inside, text):
+    assert main_text(f"<article>{inside}</article>") == text
+
+
 def test_archives_give_back_every_page(spark):
     shared = "<p>é</p>" * 300
     rows = [(1, "http://a/\r\nx", shared), (2, None, shared), (5, "u", shared), (3, "u", "<p>"), (4, "u", "<p>"), (None, "u", None)]

@@ -7,7 +7,8 @@ of stop words, their length and their share of linked text; what is too short
 or too plain to tell stays open.  The second pass gives open blocks the label of
 the nearest decided block in the same region, so short lines of an article stay
 and stray captions go.  Where a page marks its article, text outside it is out,
-and inside it only linked lists are.
+and inside it only linked lists are: the linked entries of a list that is mostly
+links, and several linked blocks of a kind in a row.
 
 Defined results: null and empty pages, and pages without text, give an empty
 text; unclosed tags end with the element around them; a page without any
@@ -18,8 +19,10 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +31,7 @@ from pyspark.sql import functions as F
 LONG, SHORT = 200, 70  # characters
 MANY_STOP_WORDS, SOME_STOP_WORDS = 0.3, 0.15
 MOSTLY_LINKS = 0.4
+LINKED_RUN = 3  # so many linked blocks of a kind in a row are a list
 
 # Common function words of English, German, French and Spanish.
 STOP_WORDS = frozenset("""
@@ -60,6 +64,7 @@ CONTAINERS = frozenset("""
 address article aside body blockquote details dialog div dl fieldset figure footer form header main menu nav ol section table ul
 """.split())
 BREAKS = CONTAINERS | frozenset("caption dd dt figcaption h1 h2 h3 h4 h5 h6 hr html li p pre summary tr".split())
+LISTS = frozenset("dl ol ul".split())
 OUT_TAGS = frozenset("aside dialog footer form menu nav".split())
 OUT_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split())
 OUT_NAMES = frozenset("""
@@ -78,6 +83,8 @@ class Block:
     text: str
     linked: float  # share of the characters inside links
     region: int  # 0 for the page, else the number of the marked article
+    tag: str  # the block-level tag before it
+    in_list: int  # 0 outside lists, else the number of the innermost one
     good: bool | None = None
 
 
@@ -108,8 +115,8 @@ def _is_out(tag: str, attributes: str, in_article: bool) -> tuple[bool, bool]:
 def blocks_of(page: str) -> list[Block]:
     """The blocks of a page that no boilerplate element holds, in page order."""
     blocks: list[Block] = []
-    open_elements: list[tuple[str, bool, int]] = []  # tag, boilerplate, region
-    out, region, regions, link = False, 0, 0, 0
+    open_elements: list[tuple[str, bool, int, int]] = []  # tag, and what held around it: boilerplate, region, list
+    out, region, regions, link, in_list, lists, last_tag = False, 0, 0, 0, 0, 0, ""
     pieces: list[str] = []
     linked = 0
 
@@ -117,7 +124,7 @@ def blocks_of(page: str) -> list[Block]:
         nonlocal linked
         text = " ".join(html.unescape("".join(pieces)).split())
         if text:
-            blocks.append(Block(text, linked / len(text), region))
+            blocks.append(Block(text, linked / len(text), region, last_tag, in_list))
         pieces.clear()
         linked = 0
 
@@ -133,18 +140,22 @@ def blocks_of(page: str) -> list[Block]:
             link = 0 if closing else 1
         elif tag in BREAKS:
             end_block()
+            last_tag = tag
             if tag not in CONTAINERS:
                 continue
             if not closing:
-                open_elements.append((tag, out, region))
+                open_elements.append((tag, out, region, in_list))
                 away, article = _is_out(tag, match[4], region > 0)
                 out = out or away
                 if article and not region and not out:
                     region = regions = regions + 1
+                    in_list = 0
+                if tag in LISTS:
+                    in_list = lists = lists + 1
             elif any(x[0] == tag for x in open_elements):
                 while (last := open_elements.pop())[0] != tag:
                     pass
-                out, region, link = last[1], last[2], 0
+                out, region, in_list, link = *last[1:], 0
         elif tag in ("br", "td", "th"):
             pieces.append(" ")
     if not out:
@@ -155,7 +166,7 @@ def blocks_of(page: str) -> list[Block]:
 
 def first_pass(block: Block) -> bool | None:
     """Good, bad, or open."""
-    if block.linked > MOSTLY_LINKS:
+    if block.linked > MOSTLY_LINKS and not block.region:
         return False
     words = re.findall(r"\w+", block.text.lower())
     density = sum(w in STOP_WORDS for w in words) / max(1, len(words))
@@ -166,6 +177,19 @@ def first_pass(block: Block) -> bool | None:
     return False
 
 
+def reject_linked_lists(blocks: list[Block]) -> None:
+    """Linked blocks of an article are bad where they make up a list; a linked heading or paragraph stays as it is."""
+    size, links = Counter(), Counter()
+    for b in blocks:
+        size[b.in_list] += len(b.text)
+        links[b.in_list] += b.linked * len(b.text)
+    for (region, in_list, _, linked), run in groupby(blocks, lambda b: (b.region, b.in_list, b.tag, b.linked > MOSTLY_LINKS)):
+        run = list(run)
+        if region and linked and (links[in_list] > MOSTLY_LINKS * size[in_list] if in_list else len(run) >= LINKED_RUN):
+            for b in run:
+                b.good = False
+
+
 def second_pass(blocks: list[Block]) -> None:
     """Open blocks take the label of the nearest decided one in their region, the good one of two as near."""
     for region in {b.region for b in blocks}:
@@ -196,6 +220,7 @@ def main_text(page: str | None) -> str:
         blocks = [b for b in blocks if b.region]
     for block in blocks:
         block.good = first_pass(block)
+    reject_linked_lists(blocks)
     second_pass(blocks)
     return "\n".join(b.text for b in blocks if b.good)
 
