@@ -103,6 +103,8 @@ def test_benchmark_passages(spark, documents, texts):
     assert found[0].items == ["a"] and found[0].n_hit == 14
     hit = {i for i, r in found.items() if r.n_hit}
     assert {r.doc_id for r in drop_contaminated(documents, benchmark).collect()} == set(texts) - hit
+    nameless = [i for i, t in texts.items() if t == "one"]
+    assert nameless and all((found[i].n_hit, found[i].items) == (1, []) for i in nameless)
     assert not any(r.n_hit for r in find_benchmark_passages(documents, benchmark.limit(0)).collect())
 
 

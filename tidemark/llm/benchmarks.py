@@ -11,7 +11,7 @@ test set of bounded size, checked before it is sent to the executors.
 
 Defined results: null and empty texts, and texts without words, have no words
 and no hits; null or wordless items match nothing; an item given twice counts
-once; an empty benchmark matches nothing; other columns are ignored.
+once; words of an item without an id are hits, though no item is named; an empty benchmark matches nothing; other columns are ignored.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,13 +87,15 @@ class PatternsOfOneLength:
 class BenchmarkIndex:
     """All patterns of a benchmark, by length."""
 
-    def __init__(self, item_ids: list[str], texts: pa.Array, window: int = WINDOW) -> None:
+    def __init__(self, item_ids: list[str | None], texts: pa.Array, window: int = WINDOW) -> None:
         words = Words(texts, LETTERS_DIGITS, lower=True)
         by_length: dict[int, dict[bytes, set[str]]] = {}
         for item, a, b in zip(item_ids, words.bounds[:-1], words.bounds[1:]):
             size = min(window, b - a)
             for i in range(a, b - size + 1 if size else a):
-                by_length.setdefault(size, {}).setdefault(words.hashes[i : i + size].tobytes(), set()).add(item)
+                named = by_length.setdefault(size, {}).setdefault(words.hashes[i : i + size].tobytes(), set())
+                if item is not None:
+                    named.add(item)
         self.groups = [
             PatternsOfOneLength(
                 np.frombuffer(b"".join(found), np.uint64).reshape(-1, size), [np.array(sorted(x)) for x in found.values()]
@@ -102,8 +103,8 @@ class BenchmarkIndex:
             for size, found in sorted(by_length.items())
         ]
 
-    def search(self, texts: pa.Array) -> tuple[Words, np.ndarray, list[list[str]]]:
-        """The words, which of them lie in an occurrence, and the items found in each text."""
+    def search(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[list[str]]]:
+        """For each text its words, how many of them lie in an occurrence, and the items found."""
         words = Words(texts, LETTERS_DIGITS, lower=True)
         change = np.zeros(len(words) + 1, np.int64)
         items: list[set[str]] = [set() for _ in range(len(texts))]
@@ -114,13 +115,14 @@ class BenchmarkIndex:
             text = np.searchsorted(words.bounds, end, "right") - 1
             for t, p in set(zip(text.tolist(), pattern.tolist())):
                 items[t].update(group.items[p].tolist())
-        return words, np.cumsum(change[:-1]) > 0, [sorted(x) for x in items]
+        hits = np.concatenate([[0], np.cumsum(np.cumsum(change[:-1]) > 0)])[words.bounds]
+        return np.diff(words.bounds), np.diff(hits), [sorted(x) for x in items]
 
 
 def build_index(benchmark: DataFrame, item_id: str = "item_id", text: str = "text", window: int = WINDOW,
                 most_bytes: int = 256 << 20) -> BenchmarkIndex:
     """The search index of a benchmark.  A benchmark beyond ``most_bytes`` of text is refused, never cut."""
-    items = benchmark.select(F.col(item_id).cast("string").alias("item"), F.col(text).alias("body")).dropna()
+    items = benchmark.select(F.col(item_id).cast("string").alias("item"), F.col(text).alias("body")).dropna(subset="body")
     size = items.agg(F.sum(F.octet_length("body"))).first()[0] or 0
     if size > most_bytes:
         raise ValueError(f"the benchmark holds {size} bytes of text; search it in parts of at most {most_bytes}")
@@ -135,12 +137,9 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                words, hit, items = index.value.search(part["text"])
-                hits = np.concatenate([[0], np.cumsum(hit)])[words.bounds]
+                n_words, n_hit, items = index.value.search(part["text"])
                 yield pa.record_batch(
-                    [part["doc_id"], np.diff(words.bounds), np.diff(hits), pa.array(items, pa.list_(pa.string()))],
-                    ["doc_id", "n_words", "n_hit", "items"],
-                )
+                    [part["doc_id"], n_words, n_hit, pa.array(items, pa.list_(pa.string()))], ["doc_id", "n_words", "n_hit", "items"])
 
     return documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(
         search, "doc_id bigint, n_words bigint, n_hit bigint, items array<string>")
@@ -153,8 +152,7 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int =
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                items = index.value.search(part["text"])[2]
-                yield part.filter(pc.invert(pa.array([bool(x) for x in items], pa.bool_())))
+                yield part.filter(pa.array(index.value.search(part["text"])[1] == 0))
 
     return documents.mapInArrow(search, documents.schema)
 
