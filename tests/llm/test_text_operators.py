@@ -79,6 +79,19 @@ def test_near_duplicate_groups(documents, texts, most_tokens):
     assert kept.columns == documents.columns and {r.doc_id for r in kept.collect()} == set(group.values())
 
 
+def test_one_row_of_each_group_stays_whatever_its_ids(spark):
+    words = [f"w{i}" for i in range(60)]
+    # Each text is alike to the next one only, and the middle one has no id.
+    chain = [" ".join(words[i : i + 54]) for i in (0, 3, 6)]
+    rows = [(1, chain[0]), (None, chain[1]), (2, chain[2]), (7, "a b c d e f"), (7, "a b c d e f"), (7, "another text with this id"),
+            (None, "no id at all here"), (None, "no id at all here"), (None, None), (None, None)]
+    documents = spark.createDataFrame([(i, t, "k", 1) for i, t in rows], SCHEMA).repartition(3)
+    groups = near_duplicate_groups(documents).where("n_shingles = 50").collect()
+    assert sorted(((r.doc_id or 0), r.component_id) for r in groups) == [(0, 1), (1, 1), (2, 1)]
+    kept = sorted(((r.doc_id or 0), r.text or "") for r in drop_near_duplicates(documents).collect())
+    assert kept == [(0, ""), (0, ""), (0, "no id at all here"), (1, chain[0]), (7, "a b c d e f"), (7, "another text with this id")]
+
+
 def test_repeated_lines(documents, texts):
     before, want = [], {}
     for doc, text in texts.items():

@@ -12,14 +12,17 @@
    under every one of several token orders, as rare tokens decide.
 4. Connected components of the found links give each document its group.
 
+Rows are told apart by a number that is stored with them first, so ids may be
+missing or repeated.
+
 A token that one task sees in many documents is sent once.  A group beyond
 ``most_tokens`` is dealt into blocks and every two blocks meet in a task of
 their own, so no task holds more than two blocks, and no pair is left out.
 
 Defined results: null, empty and wordless texts have no shingles and belong to
 themselves; equal texts belong together; a text shorter than a shingle is one
-shingle; documents without an id are classed but name no component; other
-columns are ignored.
+shingle; documents without an id link others and are linked, but a group is named
+by them only if none of it has an id, and then by null; other columns are ignored.
 """
 
 from __future__ import annotations
@@ -86,12 +89,13 @@ def _prefix_rows(part: pa.RecordBatch, width: int, percent: int) -> pa.RecordBat
     kind = np.where(before, FOLLOWER, np.where(after, PAIRED, ALONE)).astype(np.int32)
     return pa.record_batch(
         [
-            pa.concat_arrays([pa.array(signed(token)), part["doc_id"]]),
+            pa.concat_arrays([pa.array(signed(token)), part["_row"]]),
+            pa.concat_arrays([pa.nulls(len(token), pa.int64()), part["doc_id"]]),
             np.r_[keys[owner], keys], np.r_[sizes[owner], sizes],
             np.r_[kind, np.full(len(keys), DOCUMENT, np.int32)],
             pa.concat_arrays([pa.nulls(len(token), pa.binary()), pa.array(map(parity_sketch, sets), pa.binary())]),
         ],
-        ["token", "key", "size", "kind", "sketch"],
+        ["token", "doc_id", "key", "size", "kind", "sketch"],
     )
 
 
@@ -118,43 +122,45 @@ def _candidate_groups(shared: DataFrame, sketches: DataFrame, percent: int) -> D
     return connected_components(tokens.repartition("token").sortWithinPartitions("token").mapInArrow(pairs, "a bigint, b bigint"))
 
 
-def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 80, most_tokens: int = MOST_TOKENS) -> DataFrame:
-    """Per document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id of its group."""
+def _numbered(documents: DataFrame) -> DataFrame:
+    """The documents with a unique number ``_row``, stored so that every later read finds the same one."""
+    return stored(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+
+
+def _labelled(numbered: DataFrame, width: int, percent: int, most_tokens: int) -> DataFrame:
+    """``row``, ``doc_id`` and ``n_shingles`` of every numbered document, and the ``label`` that its group shares."""
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 yield _prefix_rows(part, width, percent)
 
-    texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    rows = texts.mapInArrow(prefixes, "token bigint, key bigint, size int, kind int, sketch binary")
+    texts = numbered.select("_row", F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    rows = texts.mapInArrow(prefixes, "token bigint, doc_id bigint, key bigint, size int, kind int, sketch binary")
     # Rows that need no partner are kept off their token's group, which then holds one row for each slice of texts at most.
     rows = rows.withColumn("route", F.when(F.col("kind") >= FOLLOWER, F.col("key")))
     group = Window.partitionBy("token", "route")
     met = rows.withColumn("met", F.min("key").over(group) != F.max("key").over(group)).where(f"met or kind <> {ALONE}")
-    met = stored(met.select("token", "key", "size", "kind", "sketch"), "shared-tokens")
+    met = stored(met.select("token", "doc_id", "key", "size", "kind", "sketch"), "shared-tokens")
 
-    classed = met.where(F.col("kind") == DOCUMENT).select(F.col("token").alias("doc_id"), "key", "size")
+    classed = met.where(F.col("kind") == DOCUMENT).select(F.col("token").alias("row"), "doc_id", "key", "size")
     groups = _candidate_groups(met.where(F.col("kind") != DOCUMENT).select("token", "key", "size").distinct(),
                                met.where(F.col("kind") == DOCUMENT).select("key", "sketch"), percent)
 
     # One document stands for each class; its text gives the set again.
     named = classed.join(groups.withColumnRenamed("id", "key"), "key").groupBy("key", "component", "size").agg(
-        F.min("doc_id").alias("doc_id"))
+        F.min("row").alias("_row"))
     blocks = named.groupBy("component").agg(F.ceil(F.sum("size") / most_tokens).cast("int").alias("blocks"))
-    named = small_side(stored(named.join(blocks, "component").select("doc_id", "key", "component", "blocks"), "candidates"))
+    named = small_side(stored(named.join(blocks, "component").select("_row", "key", "component", "blocks"), "candidates"))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                found = shingle_sets(part["text"], width)
-                # Rows that share an id may hold other texts than the one meant.
-                right = pa.array([set_key(s) == k for s, k in zip(found, part["key"].to_pylist())], pa.bool_())
-                tokens = pa.array([s.tobytes() for s in found], pa.binary())
+                tokens = pa.array([s.tobytes() for s in shingle_sets(part["text"], width)], pa.binary())
                 yield pa.record_batch([part["component"], part["blocks"], part["key"], tokens],
-                                      ["component", "blocks", "key", "tokens"]).filter(right)
+                                      ["component", "blocks", "key", "tokens"])
 
-    gathered = texts.join(named, "doc_id").select(
+    gathered = texts.join(named, "_row").select(
         "component", "blocks", "key", "text").mapInArrow(sets, "component bigint, blocks int, key bigint, tokens binary")
     gathered = in_block_pairs(gathered, "key")
 
@@ -168,18 +174,25 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     links = gathered.groupBy("component", "low", "high").applyInArrow(link, "a bigint, b bigint")
     alike = connected_components(links)
 
-    labelled = classed.join(alike.withColumnRenamed("id", "key"), "key", "left").select(
-        "doc_id", F.col("size").cast("bigint").alias("n_shingles"), F.coalesce("component", "key").alias("label"))
+    return classed.join(alike.withColumnRenamed("id", "key"), "key", "left").select(
+        "row", "doc_id", F.col("size").cast("bigint").alias("n_shingles"), F.coalesce("component", "key").alias("label"))
+
+
+def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 80, most_tokens: int = MOST_TOKENS) -> DataFrame:
+    """Per document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id of its group."""
+    labelled = _labelled(_numbered(documents.select("doc_id", "text")), width, percent, most_tokens)
     smallest = labelled.groupBy("label").agg(F.min("doc_id").alias("smallest"))
     return labelled.join(smallest, "label").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("smallest")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
 def drop_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """The documents, all columns as they are, with only the smallest id of each group of near-duplicates."""
-    groups = near_duplicate_groups(documents, width, percent)
-    away = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_away"))
-    return documents.join(away, F.col("doc_id") == F.col("_away"), "left_anti")
+    """The documents, all columns as they are, with one row of each group of near-duplicates: the first with its smallest id."""
+    numbered = _numbered(documents)
+    labelled = _labelled(numbered, width, percent, MOST_TOKENS).where("n_shingles > 0")
+    kept = labelled.groupBy("label").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"].alias("kept"))
+    away = labelled.join(kept, "label").where("row <> kept").select(F.col("row").alias("_row"))
+    return numbered.join(away, "_row", "left_anti").drop("_row")
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
