@@ -139,6 +139,19 @@ def test_toxicity_lexicon(spark, documents, texts):
     assert learn_lexicon([], []) == Lexicon()
 
 
+def test_toxicity_phrases():
+    # Made up: "grubbish" is the insult, a "grubbish kettle" a harmless thing.
+    rng = random.Random(1)
+    plain = lambda: " ".join(f"w{rng.randrange(300)}" for _ in range(40))
+    bad = [f"{plain()} grubbish {plain()}" for _ in range(100)]
+    good = [f"{plain()} {'Grubbish, kettle' if i < 6 else ''} {plain()}" for i in range(600)]
+    lexicon = learn_lexicon([*bad, *good], [1] * 100 + [0] * 600)
+    assert " grubbish kettle " in lexicon.exceptions
+    assert all(lexicon.score(t) >= 0.3 for t in bad) and all(lexicon.score(t) < 0.3 for t in good)
+    given = Lexicon({" grub off ": 2.0, " grub": 1.0}, frozenset({" a grub "}))
+    assert [given.density(t) * (len(t.split()) + 25) / 100 for t in ("so grub\noff", "grub on", "a grub", "a grub off")] == [2, 1, 0, 2]
+
+
 @pytest.mark.parametrize("work", [
     remove_repeated_passages, near_duplicate_groups, remove_repeated_lines, drop_near_duplicates])
 def test_empty_tables_and_missing_values(spark, work):

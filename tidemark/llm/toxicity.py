@@ -4,8 +4,9 @@ Texts are folded first: lower case, accents off, look-alike letters of other
 scripts and digits that stand for letters turned into the letters meant.  The
 lexicon is learned from labelled documents: word stems that turn up in toxic
 texts and hardly ever in clean ones, each weighted by how telling it is.
-Longer words that hold such a stem but are common in clean texts are exception
-phrases; where one covers a match, the match does not count.
+Longer words that hold such a stem but are common in clean texts, and phrases of
+two or three words around one, are exception phrases; where one covers a match,
+the match does not count.
 
 A document's score is a logistic function of the weight it gathers per
 hundred words, damped for short texts, and runs from 0 to 1.
@@ -20,9 +21,11 @@ from __future__ import annotations
 import math
 import re
 import unicodedata
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import ahocorasick
 import numpy as np
@@ -41,6 +44,7 @@ LOOKALIKES = {
 STAND_INS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
 
 STEM_LENGTHS = range(4, 9)
+PHRASE_WORDS = (2, 3)
 FIT_ROWS = 8_000
 CUTOFF = 0.3
 
@@ -85,7 +89,7 @@ class _Kept(dict):
 
 @dataclass
 class Lexicon:
-    """Weighted terms and exceptions, both with a leading space and, for whole words, a trailing one."""
+    """Weighted terms and exceptions of one or more words, with a leading space and, where the last word is whole, a trailing one."""
 
     terms: dict[str, float] = field(default_factory=dict)
     exceptions: frozenset[str] = frozenset()
@@ -113,14 +117,15 @@ class Lexicon:
             """Words in a piece of text, and the weight of its matches: the heaviest for each word, if no exception covers it."""
             words = folded_words(piece)
             best: dict[int, float] = {}
-            covered = set()
-            for end, (size, weight) in machine.iter(" " + " ".join(words) + " ") if self.terms and words else ():
+            found = list(machine.iter(" " + " ".join(words) + " ")) if self.terms and words else []
+            covered = sorted((end - size + 1, end) for end, (size, weight) in found if weight is None)
+            reach = list(accumulate((end for _, end in covered), max))  # how far the exceptions up to each one cover
+            for end, (size, weight) in found:
                 start = end - size + 1
-                if weight is None:
-                    covered.add(start)
-                else:
+                before = bisect_left(covered, (start + 1,))
+                if weight is not None and not (before and reach[before - 1] >= end):
                     best[start] = max(weight, best.get(start, 0.0))
-            return len(words), sum(w for start, w in best.items() if start not in covered)
+            return len(words), sum(best.values())
 
         return _Kept(measure)
 
@@ -133,6 +138,9 @@ class Lexicon:
             n, w = known[piece]
             words += n
             weight += w
+        # Phrases reach over several pieces.  Exceptions only matter to texts with a match.
+        if any(" " in t.strip() for t in self.terms) or weight and any(" " in t.strip() for t in self.exceptions):
+            words, weight = known.function(text or "")
         return 100 * weight / (words + 25)
 
     def score(self, text: str | None) -> float:
@@ -182,6 +190,21 @@ def learn_lexicon(texts: list[str | None], toxic: list[int]) -> Lexicon:
         w for w, c in clean.items()
         if w[-1] == " " and c >= common and bad.get(w, 0) / n[1] < 2 * c / n[0] and any(w[:k] in terms for k in range(5, len(w)))
     )
+
+    def phrases(label: int) -> Counter:
+        """In how many texts of a label each phrase around a match stands."""
+        found, plain = Counter(), Lexicon(terms, exceptions)
+        for text in (t for t, own in rows.items() if own == label and plain.density(t)):
+            words = folded_words(text)
+            hits = [i for i, w in enumerate(words) if plain.density(w)]
+            found.update({
+                f" {' '.join(words[a : a + size])} "
+                for i in hits for size in PHRASE_WORDS for a in range(max(0, i - size + 1), min(i, len(words) - size) + 1)})
+        return found
+
+    harmless = {p: c for p, c in phrases(0).items() if c >= common}
+    harmful = phrases(1) if harmless else {}
+    exceptions |= {p for p, c in harmless.items() if harmful.get(p, 0) / n[1] < 2 * c / n[0]}
     lexicon = Lexicon(terms, exceptions)
     density, label = np.array([lexicon.density(t) for t in rows]), np.array(list(rows.values()))
     steps = np.unique(density)
