@@ -114,15 +114,40 @@ def test_streaming_activity_counts_every_part_of_a_file(spark):
     assert bag(sink.counts().select(*batch.columns)) == bag(batch)
 
 
-def test_a_repeated_batch_is_applied_once_and_stores_its_own_rows_only(spark):
+def change_rows(spark, period: str, rows=None):
+    return spark.createDataFrame([(k, a, v, path(period)) for k, a, v in rows or FILES[period]], SCHEMA)
+
+
+def test_a_repeated_batch_is_applied_once(spark):
     base = spark.createDataFrame(BASE, "k string, v string")
-    root = tempfile.mkdtemp(prefix="tidemark-replayed-")
-    replayer = StreamingReplay(base, "t", "k", f"{root}/state")
+    replayer = StreamingReplay(base, "t", "k", tempfile.mkdtemp(prefix="tidemark-replayed-"))
     assert bag(replayer.state()) == bag(base)
-    first = spark.createDataFrame([(k, a, v, path("202502")) for k, a, v in FILES["202502"]], SCHEMA)
-    replayer.apply_batch(first, 0)
+    replayer.apply_batch(change_rows(spark, "202502"), 0)
     once = bag(replayer.state())
-    replayer.apply_batch(first, 0)
+    replayer.apply_batch(change_rows(spark, "202502"), 0)
     assert bag(replayer.state()) == once
     assert bag(replayer.state().where(F.col("k") == "C")) == Counter({("C", "c2"): 2})
-    assert spark.read.parquet(replayer.changes_dir).count() == 5  # all but the unknown action
+
+
+def test_the_state_is_current_after_every_batch(spark):
+    base = spark.createDataFrame(BASE, "k string, v string")
+    root = tempfile.mkdtemp(prefix="tidemark-batches-")
+    arrived = []
+    # One row a batch, from the last period to the first, each by a new object as after a restart.
+    for number, (period, row) in enumerate((p, r) for p in sorted(FILES, reverse=True) for r in FILES[p]):
+        StreamingReplay(base, "t", "k", root, buckets=4).apply_batch(change_rows(spark, period, [row]), number)
+        arrived.append((*row, path(period)))
+        current = StreamingReplay(base, "t", "k", root).state()
+        feed = ch.change_feed(spark.createDataFrame(arrived, SCHEMA), "t")
+        assert bag(current) == bag(ch.replay(base, feed, "k"))
+
+
+def test_only_touched_buckets_are_rewritten(spark):
+    base = spark.range(1000).selectExpr("cast(id as string) k", "'v' v")
+    replayer = StreamingReplay(base, "t", "k", tempfile.mkdtemp(prefix="tidemark-buckets-"), buckets=16)
+    replayer.apply_batch(change_rows(spark, "202502", [("1", "update", "new"), ("2", "upsert", "ignored")]), 0)
+    first = replayer.store.log.read(0)["folders"]
+    assert sum(folder != first[b] for b, folder in replayer.store.log.last()["folders"].items()) == 1
+    for number in (1, 2, 3):  # folders that nobody can be reading go
+        replayer.apply_batch(change_rows(spark, "202503", [("1", "update", str(number))]), number)
+    assert bag(replayer.state().where("k in ('1', '2')")) == Counter({("1", "1"): 1, ("1", "2"): 1, ("1", "3"): 1, ("2", "v"): 1})

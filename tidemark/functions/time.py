@@ -69,7 +69,12 @@ def local_wall_clock(text: Column | str, zone: str = EASTERN) -> Column:
     ``from_utc_timestamp`` shifts the instant by the zone's offset at that
     instant (daylight saving observed) without reference to the session zone.
     """
-    return _wall_clock_of_micros(F.unix_micros(F.from_utc_timestamp(parse_instant(text), zone)))
+    return wall_clock_at(parse_instant(text), zone)
+
+
+def wall_clock_at(instant: Column | str, zone: str = EASTERN) -> Column:
+    """Wall-clock time in ``zone`` (``timestamp_ntz``) at an instant (``timestamp``)."""
+    return _wall_clock_of_micros(F.unix_micros(F.from_utc_timestamp(_col(instant), zone)))
 
 
 def month_start(ts: Column | str) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.numbers import coerce_number
-from tidemark.functions.time import EASTERN, local_wall_clock, parse_instant
+from tidemark.functions.time import EASTERN, local_wall_clock, parse_instant, wall_clock_at
 
 # The interaction time columns, written as UTC text by the source system.
 TIME_COLUMNS = ("timestamp", "interaction_start", "agent_resolution_timestamp", "interaction_end")
@@ -21,11 +21,13 @@ LOCALIZED_TABLES = {"interactions": TIME_COLUMNS}
 def localize_times(df: DataFrame, columns: Iterable[str] = TIME_COLUMNS, zone: str = EASTERN) -> DataFrame:
     """Convert the listed time columns that exist to wall-clock ``timestamp_ntz`` in ``zone``.
 
-    Columns already holding ``timestamp_ntz`` are taken as converted, so the
-    conversion happens exactly once.
+    Text and instants (``timestamp``) are converted.  Columns already holding
+    ``timestamp_ntz`` are taken as converted, so the conversion happens exactly once.
     """
-    present = [c for c in columns if c in df.columns and df.schema[c].dataType.typeName() == "string"]
-    return df.withColumns({c: local_wall_clock(F.col(c), zone) for c in present}) if present else df
+    convert = {"string": local_wall_clock, "timestamp": wall_clock_at}
+    present = {c: df.schema[c].dataType.typeName() for c in columns if c in df.columns}
+    converted = {c: convert[kind](F.col(c), zone) for c, kind in present.items() if kind in convert}
+    return df.withColumns(converted) if converted else df
 
 
 def instants(df: DataFrame, columns: Iterable[str] = TIME_COLUMNS) -> DataFrame:
@@ -35,8 +37,8 @@ def instants(df: DataFrame, columns: Iterable[str] = TIME_COLUMNS) -> DataFrame:
 
 
 def coerce_ratings(df: DataFrame, column: str = RATING_COLUMN) -> DataFrame:
-    """Turn the rating column, when present, into a double; junk becomes null."""
-    if column not in df.columns:
+    """Turn the rating column, when present, into a double; junk becomes null and doubles stay as they are."""
+    if column not in df.columns or df.schema[column].dataType.typeName() == "double":
         return df
     return df.withColumn(column, coerce_number(F.col(column)))
 

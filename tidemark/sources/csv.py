@@ -6,9 +6,10 @@
   system of the path, so it works on any storage the cluster can read.
 * Every file is read by its own header: all columns as text first, so a
   multi-file read never binds columns by position.
-* Missing-value tokens become null, then one aggregate pass per file tells
-  which columns are integers, decimals or booleans; a column gets one type
-  across all files of a table (the widest that fits every file), so the
+* Missing-value tokens become null.  Columns then take their declared types
+  (:mod:`tidemark.sources.declared`).  Without a declaration, one aggregate pass
+  per file tells which columns are integers, decimals or booleans; a column gets
+  one type across all files of a table (the widest that fits every file), so the
   snapshot and its change files can be united by name.
 """
 
@@ -20,6 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.sources.declared import SET_ASIDE, Types, log_misfits, misfits, typed
 from tidemark.sources.listing import CHANGE_FOLDER, SNAPSHOT_FOLDER
 
 log = logging.getLogger("tidemark")
@@ -174,17 +176,30 @@ def scan_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFra
 
 @dataclass
 class CsvLanding:
-    """Snapshots and change files of a CSV landing, typed consistently per table."""
+    """Snapshots and change files of a CSV landing, typed consistently per table.
+
+    ``set_aside`` holds the cells that do not fit declared types.
+    """
 
     snapshots: dict[str, DataFrame]
     change_rows: dict[str, DataFrame]
     change_files: dict[str, list[tuple[str, str]]]
+    set_aside: DataFrame | None = None
+
+
+def _inferred(snapshot: DataFrame, changes: DataFrame | None) -> dict[str, str]:
+    """One type per column for a table's snapshot and change files."""
+    types = settle_types([column_kinds(snapshot)] + (column_kinds_by_file(changes) if changes is not None else []))
+    return types | {"action": "string", "source_file": "string"}
 
 
 def scan_landing_folders(spark: SparkSession, root: str, snapshot_folder: str = SNAPSHOT_FOLDER,
-                         change_folder: str = CHANGE_FOLDER, multiline: bool = False) -> CsvLanding:
+                         change_folder: str = CHANGE_FOLDER, multiline: bool = False, types: Types | None = None) -> CsvLanding:
     """Read a landing root's snapshot and change CSVs with one type per column and table.
 
+    ``types`` declares the types of each table's columns; every other column is
+    text then.  Without it, types are inferred from all files of a table.
+
     Change files are routed by name (``<table>_delta_<YYYYMM>.csv``) to the
     snapshot tables; files of tables without a snapshot are ignored.  Each
     change file's rows carry ``source_file``, its path relative to the root.
@@ -201,43 +216,60 @@ def scan_landing_folders(spark: SparkSession, root: str, snapshot_folder: str =
             log.info("Ignoring change file %s: no snapshot named %s", stem, table)
             continue
         files.setdefault(table, []).append((f"{change_folder}/{stem}.csv", path))
-    snapshots, changes = {}, {}
+    snapshots, changes, set_aside = {}, {}, None if types is None else spark.createDataFrame([], SET_ASIDE)
     for table, text in texts.items():
-        change_texts = [
-            null_tokens(read_csv_text(spark, p, multiline)).withColumn("source_file", F.lit(rel))
-            for rel, p in files.get(table, [])
-        ]
-        for t, (rel, _) in zip(change_texts, files.get(table, [])):
-            if "action" not in t.columns:
-                raise ValueError(f"change file {rel} has no 'action' column")
         united = None
-        for t in change_texts:
-            united = t if united is None else united.unionByName(t, allowMissingColumns=True)
-        kinds = [column_kinds(text)] + (column_kinds_by_file(united) if united is not None else [])
-        types = settle_types(kinds)
-        for c in ("action", "source_file"):
-            types[c] = "string"
-        snapshots[table] = cast_columns(text, types)
-        if change_texts:
-            typed = [cast_columns(t, types) for t in change_texts]
-            out = typed[0]
-            for t in typed[1:]:
-                out = out.unionByName(t, allowMissingColumns=True)
-            changes[table] = out
+        for rel, path in files.get(table, []):
+            rows = null_tokens(read_csv_text(spark, path, multiline)).withColumn("source_file", F.lit(rel))
+            if "action" not in rows.columns:
+                raise ValueError(f"change file {rel} has no 'action' column")
+            united = rows if united is None else united.unionByName(rows, allowMissingColumns=True)
+        if types is None:
+            kinds, cast = _inferred(text, united), cast_columns
+        else:
+            kinds, cast = types.get(table, {}), typed
+            set_aside = set_aside.unionByName(misfits(text, kinds, text.columns[0], F.lit(f"{snapshot_folder}/{table}.csv")))
+            if united is not None:
+                set_aside = set_aside.unionByName(misfits(united, kinds, text.columns[0], F.col("source_file")))
+        snapshots[table] = cast(text, kinds)
+        if united is not None:
+            changes[table] = cast(united, kinds)
         log.info("Loaded %s (%d change files)", table, len(files.get(table, [])))
-    return CsvLanding(snapshots, changes, files)
+    return CsvLanding(snapshots, changes, files, set_aside)
+
+
+def load_declared(spark: SparkSession, root: str, types: Types, out_dir: str, multiline: bool = False) -> DataFrame:
+    """Write a landing's typed tables to ``out_dir`` and return the cells set aside, which are written apart from them.
+
+    ``<table>.parquet`` holds a snapshot and ``<table>_changes.parquet`` the rows of all its change files.
+    """
+    scanned = scan_landing_folders(spark, root, multiline=multiline, types=types)
+    out_dir = out_dir.rstrip("/")
+    for table, rows in scanned.snapshots.items():
+        rows.write.mode("overwrite").parquet(f"{out_dir}/{table}.parquet")
+    for table, rows in scanned.change_rows.items():
+        rows.write.mode("overwrite").parquet(f"{out_dir}/{table}_changes.parquet")
+    scanned.set_aside.write.mode("overwrite").parquet(f"{out_dir}/_set_aside.parquet")
+    set_aside = spark.read.parquet(f"{out_dir}/_set_aside.parquet")
+    log_misfits(set_aside)
+    return set_aside
 
 
 def landing_from_csv(spark: SparkSession, root: str, snapshot_folder: str = SNAPSHOT_FOLDER,
-                     change_folder: str = CHANGE_FOLDER, multiline: bool = False):
+                     change_folder: str = CHANGE_FOLDER, multiline: bool = False, types: Types | None = None):
     """A :class:`~tidemark.sources.landed.Landing` over CSV folders, ready for the replay jobs.
 
+    ``types`` declares column types as in :func:`scan_landing_folders`; the number of
+    cells that do not fit is logged for every file.
+
     The listing (one row per entry of the two folders, with CSV headers) is
     built from the folder listing; it is metadata, one row per file.
     """
     from tidemark.sources.landed import Landing
 
-    scanned = scan_landing_folders(spark, root, snapshot_folder, change_folder, multiline)
+    scanned = scan_landing_folders(spark, root, snapshot_folder, change_folder, multiline, types)
+    if scanned.set_aside is not None:
+        log_misfits(scanned.set_aside)
     rows = []
     for folder in (snapshot_folder, change_folder):
         for e in list_folder(spark, f"{root.rstrip('/')}/{folder}"):

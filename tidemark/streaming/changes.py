@@ -8,15 +8,14 @@ Results survive restarts and lost executors:
 
 * the stream's checkpoint records which files were read, so a restart resumes
   after the last completed batch and never skips a file;
-* each batch overwrites a partition of its own, so a batch repeated after a
-  stop leaves the same rows and nothing is counted or applied twice.
+* a batch is applied with its number, or overwrites a partition of its own, so
+  one that is repeated after a stop counts once.
 """
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,7 +23,8 @@ from pyspark.sql.types import StructType
 
 from tidemark.functions.text import action_kind
 from tidemark.operators import quality as q
-from tidemark.operators.changes import ACTION, PERIOD, change_feed, replay, valid_changes
+from tidemark.operators.changes import ACTION, PERIOD, change_feed
+from tidemark.plans.maintained import MaintainedState
 
 log = logging.getLogger("tidemark")
 
@@ -45,28 +45,24 @@ def _store_batch(rows: DataFrame, batch_id: int, folder: str) -> None:
 class StreamingReplay:
     """Keeps a table's replayed state current as its change files stream in.
 
-    A batch stores its valid change rows and nothing else, so its cost follows
-    the batch and not the table.  :meth:`state` replays all stored rows on the
-    base.  The replay goes by each key's last period, so a file that arrives
-    after a later period's file never overrides it.
+    After every batch the store holds the current rows, ready to read.  A batch
+    rewrites the key buckets it touches; a file that arrives after a later
+    period's file never overrides it.  One checkpoint belongs to one store: its
+    batch numbers tell which batches are applied.
     """
 
-    def __init__(self, base: DataFrame, table: str, key: str, store_root: str):
+    def __init__(self, base: DataFrame, table: str, key: str, store_root: str, buckets: int = 64):
         self.base = base
         self.table = table
-        self.key = key
-        self.changes_dir = f"{store_root.rstrip('/')}/changes"
+        self.store = MaintainedState(base.sparkSession, store_root, key, buckets)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        _store_batch(valid_changes(change_feed(batch, self.table)).drop("kind"), batch_id, self.changes_dir)
-        log.info("[%s] batch %d stored", self.table, batch_id)
+        self.store.start(self.base)
+        self.store.apply(change_feed(batch, self.table), "stream", batch_id)
+        log.info("[%s] batch %d applied", self.table, batch_id)
 
     def state(self) -> DataFrame:
-        try:
-            stored = self.base.sparkSession.read.parquet(self.changes_dir)
-        except AnalysisException:
-            return self.base  # no change row has arrived yet
-        return replay(self.base, stored.drop(_BATCH), self.key)
+        return self.store.read() if self.store.started() else self.base
 
     def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         writer = stream.writeStream.foreachBatch(self.apply_batch).option("checkpointLocation", checkpoint)
