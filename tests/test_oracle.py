@@ -46,7 +46,7 @@ def test_job_matches_reference_sql(spark, folder, con, name, job, sql):
     assert_same_rows(job(spark, folder), con, sql)
 
 
-@pytest.mark.parametrize("job", [reports.support_summary, jobs.support_report_job])
+@pytest.mark.parametrize("job", [reports.support_summary, jobs.support_report_job, jobs.published_support_summary])
 def test_summary_matches_a_count_row_by_row(spark, folder, con, job):
     summary = job(spark, folder)
     assert summary.columns == SUMMARY.names

@@ -22,16 +22,19 @@ from tidemark.operators import quality as q
 from tidemark.operators.changes import replay, select_periods
 from tidemark.operators.cleaning import sort_by_key
 from tidemark.operators import reports as rp
+from tidemark.plans.maintained import MaintainedState
 from tidemark.plans.replay import validation_report
 from tidemark.plans.tables import CurrentTables
 from tidemark.session import database_dir, work_dir
 from tidemark.sinks.catalog import create_report_view, ensure_database, only_run, save_table
+from tidemark.sinks.published import PublishedTables
 from tidemark.sinks.files import check_format, read_table, table_path, write_table
 from tidemark.sources.landed import Landing, read_landed_tables
 
 log = logging.getLogger("tidemark")
 
 DEFAULT_DATABASE = "support"
+REPORT_DATABASE = "support_reports"
 
 
 @dataclass
@@ -192,6 +195,17 @@ def support_report_job(spark: SparkSession, tables_dir: str, db: str = DEFAULT_D
     return spark.table(answers.view)
 
 
+def published_support_summary(spark: SparkSession, tables_dir: str, db: str = REPORT_DATABASE) -> DataFrame:
+    """Publish the current tables together, with the summary view over them; returns the view's rows.
+
+    The view reads whatever run is published last, so it follows every later run by itself.
+    """
+    ensure_database(spark, db, database_dir(spark, db))
+    tables = CurrentTables(read_landed_tables(spark, tables_dir)).all_clean()
+    PublishedTables(spark, spark.catalog.getDatabase(db).locationUri, db).publish(tables)
+    return spark.table(create_report_view(spark, db))
+
+
 # Incremental apply --------------------------------------------------------------
 
 class PathStateStore:
@@ -284,6 +298,30 @@ def apply_new_periods(landing: Landing, store, table: str = "interactions") -> D
     return store.write(state, newer[-1])
 
 
+def apply_change_files(landing: Landing, store: MaintainedState, table: str = "interactions", periods=None) -> DataFrame:
+    """Apply the change files that a maintained state lacks, whatever their order, and return the current rows.
+
+    A file for an already passed period repairs the state: keys that a later period touched keep their later outcome.
+    Only the stored state and the new files are read.  The snapshot is read once, to start a new state.
+    """
+    store.start(landing.snapshots[table])
+    done = store.applied()
+    missing = sorted({f.period for f in landing.change_files(table)
+                      if f.period not in done and (periods is None or f.period in periods)})
+    if missing:
+        files = landing.paths_of(table, missing)
+        store.apply(landing.feed(table).where(F.col("source_file").isin(files)), dict.fromkeys(missing, 0))
+    return store.read()
+
+
+def apply_late_period(spark: SparkSession, tables_dir: str, late: str = "202503") -> DataFrame:
+    """Build the state without one period's file, then apply that file when it arrives after all others."""
+    landing = read_landed_tables(spark, tables_dir)
+    store = MaintainedState(spark, work_dir(spark, "late-period"), landing.key("interactions"), buckets=16)
+    apply_change_files(landing, store, periods=[p for p in landing.periods if p != late])
+    return apply_change_files(landing, store)
+
+
 def incremental_apply_new_periods(spark: SparkSession, tables_dir: str, seed_periods: str = "202502,202503") -> DataFrame:
     """Seed a store with the state over ``seed_periods``, then apply every newer period."""
     landing = read_landed_tables(spark, tables_dir)

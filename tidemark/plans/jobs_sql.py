@@ -22,3 +22,6 @@ UNION ALL SELECT 'contact_centers', count(*)::BIGINT, 5 FROM centers
 UNION ALL SELECT 'service_categories', count(*)::BIGINT, 3 FROM service_categories"""
 
 INCREMENTAL_APPLY_NEW_PERIODS_SQL = REPLAY_CHANGES_SQL
+
+# Whichever file arrives last, the state ends as if all had arrived in order.
+APPLY_LATE_PERIOD_SQL = REPLAY_CHANGES_SQL

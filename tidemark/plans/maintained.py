@@ -63,18 +63,17 @@ class MaintainedState:
         """The current rows."""
         return self._rows(self.log.last()).where(~F.col(_GONE)).drop(_SINCE, _GONE)
 
-    def apply(self, feed: DataFrame, source: str, number: int = 0) -> bool:
+    def apply(self, feed: DataFrame, deliveries: dict[str, int]) -> bool:
         """Merges change rows of any periods; returns whether anything was new.
 
-        ``source`` names where the rows come from and ``number`` counts its
-        deliveries.  What was applied before, up to the source's last number, is
-        never applied twice.
+        ``deliveries`` names the sources that the rows come from, each with the number
+        of its delivery.  If all were applied before, nothing changes.
         """
         record = self.log.last()
-        if record["applied"].get(source, -1) >= number:
-            log.info("%s %d is applied already", source, number)
+        if all(record["applied"].get(source, -1) >= number for source, number in deliveries.items()):
+            log.info("%s: applied already", deliveries)
             return False
-        record["applied"][source] = number
+        record["applied"] |= deliveries
         valid = valid_changes(feed)
         gone = F.col("kind") == DELETE
         changes = valid.select(

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import analytics as an
 from tidemark.operators import reports as rp
+from tidemark.operators.rollups import monthly_sketches, roll_up_distinct
 from tidemark.operators.cleaning import clean_table
 from tidemark.plans.tables import CurrentTables
+from tidemark.session import work_dir
 from tidemark.sources.landed import read_landed_tables
 
 
@@ -142,3 +144,9 @@ def change_impact_on_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def volume_forecast_by_center(spark: SparkSession, tables_dir: str) -> DataFrame:
     return an.volume_forecast_by_center(_summary(_current(spark, tables_dir)))
 
+
+def roll_up_distinct_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store one summary per month and centre, then count distinct interactions per year, per centre and overall from them."""
+    stored = f"{work_dir(spark, 'distinct-interactions')}/monthly.parquet"
+    monthly_sketches(_current(spark, tables_dir).interactions).write.parquet(stored)
+    return roll_up_distinct(spark.read.parquet(stored))

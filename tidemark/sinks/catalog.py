@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -23,27 +23,31 @@ def ensure_database(spark: SparkSession, db: str, location: str | None = None) -
 
 
 @contextmanager
-def only_run(spark: SparkSession, db: str) -> Iterator[None]:
-    """Refuses a second run on a database while one is active.
+def one_run_at(spark: SparkSession, folder: str) -> Iterator[None]:
+    """Refuses a second run on a folder while one is active.
 
-    The run holds a file in the database's folder, which only one of several
-    runs can create.  A run that was killed leaves it behind; the error names it.
+    The run holds a file there, which only one of several runs can create.  A
+    run that was killed leaves it behind; the error names it.
     """
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{spark.catalog.getDatabase(db).locationUri}/_running")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/_running")
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     try:
         fs.create(path, False).close()
     except Py4JJavaError as e:
         if not fs.exists(path):
             raise
-        raise RuntimeError(f"another run on {db} is active; if none is, remove {path.toString()}") from e
+        raise RuntimeError(f"another run on {folder} is active; if none is, remove {path.toString()}") from e
     try:
         yield
     finally:
         fs.delete(path, False)
 
 
+def only_run(spark: SparkSession, db: str) -> AbstractContextManager[None]:
+    """Refuses a second run on a database while one is active."""
+    return one_run_at(spark, spark.catalog.getDatabase(db).locationUri)
+
+
 def save_table(df: DataFrame, db: str, name: str, mode: str = "overwrite") -> str:
     table = f"{db}.{name}"
     df.write.mode(mode).saveAsTable(table)

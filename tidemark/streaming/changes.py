@@ -58,7 +58,7 @@ class StreamingReplay:
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.store.start(self.base)
-        self.store.apply(change_feed(batch, self.table), "stream", batch_id)
+        self.store.apply(change_feed(batch, self.table), {"stream": batch_id})
         log.info("[%s] batch %d applied", self.table, batch_id)
 
     def state(self) -> DataFrame:
