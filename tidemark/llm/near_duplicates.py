@@ -111,7 +111,7 @@ def _candidate_groups(shared: DataFrame, sketches: DataFrame, percent: int) -> D
             sketch = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint64).reshape(-1, SKETCH_BYTES // 8)
 
             def passes(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-                differ = np.bitwise_count(sketch[a] ^ sketch[b]).sum(axis=1, dtype=np.int64)
+                differ = np.bitwise_count(sketch[a] ^ sketch[b]).sum(axis=-1, dtype=np.int64)
                 return (100 * np.minimum(size[a], size[b]) >= percent * np.maximum(size[a], size[b])) & (
                     differ * (100 + percent) <= (100 - percent) * (size[a] + size[b]))
 

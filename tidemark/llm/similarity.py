@@ -103,31 +103,83 @@ def spanning_links(sets: list[np.ndarray], percent: int, orders: int = 3) -> Ite
                 yield center, other
 
 
+FIRST_CENTERS = 4
+
+
 def later_matches(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """Which sets are alike to one before them."""
+    """Which sets are alike to one before them.
+
+    Most are near copies of one of the first, so these are compared one by one.
+    Only for what they leave is an index built.
+    """
     matched = np.zeros(len(sets), bool)
-    if len(sets) < 2:
-        return matched
-    index = TokenSets(sets, percent, 1)
     ahead = np.ones(len(sets), bool)
-    for center in range(len(sets)):
+    index = None
+    for center, own in enumerate(sets):
         ahead[center] = False
         if not ahead.any():
             break
-        found = index.alike(center, ahead)
+        if center < FIRST_CENTERS:
+            ordered = np.sort(own)
+            found = [i for i in np.flatnonzero(ahead).tolist() if _alike(ordered, sets[i], percent)]
+        else:
+            index = index or TokenSets(sets, percent, 1)
+            found = index.alike(center, ahead)
         matched[found] = True
         ahead[found] = False
         # A matched set can still be what a later one matches, so it stays a centre.
     return matched
 
 
+def _alike(ordered: np.ndarray, other: np.ndarray, percent: int) -> bool:
+    both = len(ordered) + len(other)
+    if min(len(ordered), len(other)) * (100 + percent) < percent * both:
+        return False
+    at = np.minimum(np.searchsorted(ordered, other), len(ordered) - 1)
+    return np.count_nonzero(ordered[at] == other) * (100 + percent) >= percent * both
+
+
 SMALL_GROUP = 64
 
 
+LONERS = 8
+BLOCK_PAIRS = 1 << 17
+
+
+def _connected(unreached: np.ndarray, passes: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows that may be alike, enough to connect all that such pairs connect.
+
+    Few rows give all of their pairs.  Of more, whole families are reached from
+    one row, until several rows have had no partner and few pairs are left.
+    """
+    loners = 0
+    while len(unreached) ** 2 > BLOCK_PAIRS and loners < LONERS:
+        reached, unreached = unreached[:1], unreached[1:]
+        alone = True
+        while len(reached) and len(unreached):
+            further = []
+            for block in np.array_split(reached, -(-len(reached) * len(unreached) // BLOCK_PAIRS)):
+                near = passes(block[:, None], unreached[None, :])
+                hit = near.any(axis=0)
+                yield block[near.argmax(axis=0)[hit]], unreached[hit]
+                further.append(unreached[hit])
+                unreached = unreached[~hit]
+                if not len(unreached):
+                    break
+            reached = np.concatenate(further)
+            alone &= not len(reached)
+        loners += alone
+    step = max(1, BLOCK_PAIRS // max(1, len(unreached)))
+    for at in range(0, len(unreached), step):
+        block, later = unreached[at : at + step], unreached[at + 1 :]
+        a, b = np.nonzero(passes(block[:, None], later[None, :]) & (np.arange(len(block))[:, None] <= np.arange(len(later))[None, :]))
+        yield block[a], later[b]
+
+
 def possible_pairs(token: np.ndarray, key: np.ndarray, passes: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
     """Pairs of keys that share a token and pass the filters, for rows sorted by token.
 
-    ``passes`` tells for two arrays of row numbers which pairs may be alike.  Small
+    ``passes`` tells for two arrays of row numbers, or a column and a row of them, which pairs may be alike.  Small
     groups give all such pairs, larger ones just enough to connect what the pairs connect.
     """
     begin = np.flatnonzero(np.r_[True, token[1:] != token[:-1]][: len(token)])
@@ -144,13 +196,24 @@ def possible_pairs(token: np.ndarray, key: np.ndarray, passes: Callable[[np.ndar
     large = count > SMALL_GROUP
     for first, number in zip(begin[large].tolist(), count[large].tolist()):
         unreached = first + np.unique(key[first : first + number], return_index=True)[1]
-        while len(unreached):
-            waiting, unreached = [unreached[0]], unreached[1:]
-            while waiting and len(unreached):
-                center = np.full(len(unreached), waiting.pop())
-                near = passes(center, unreached)
-                found.append((center[near], unreached[near]))
-                waiting.extend(unreached[near].tolist())
-                unreached = unreached[~near]
+        found.extend(_connected(unreached, passes))
     a, b = (key[np.concatenate(x)] for x in zip(*found))
     return np.unique(np.stack([np.maximum(a, b), np.minimum(a, b)], axis=1), axis=0)
+
+
+def connecting_links(pairs: np.ndarray) -> np.ndarray:
+    """Links that connect what the pairs connect: from each key to the smallest of its component."""
+    names, code = np.unique(pairs, return_inverse=True)
+    a, b = code.reshape(-1, 2).T
+    label = np.arange(len(names))
+    while True:
+        low = np.minimum(label[a], label[b])
+        lower = label.copy()
+        np.minimum.at(lower, a, low)
+        np.minimum.at(lower, b, low)
+        lower = lower[lower]
+        if (lower == label).all():
+            break
+        label = lower
+    linked = np.flatnonzero(label != np.arange(len(names)))
+    return np.stack([names[linked], names[label[linked]]], axis=1)
