@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 LONG, SHORT = 200, 70  # characters
 MANY_STOP_WORDS, SOME_STOP_WORDS = 0.3, 0.15
+LISTED_LANGUAGE = 0.1  # share of stop words in a page of one of the languages below
 MOSTLY_LINKS = 0.4
 LINKED_RUN = 3  # so many linked blocks of a kind in a row are a list
 
@@ -50,7 +51,7 @@ _INSIDE = rf"(?:[^>=]++|{_VALUE}|=)*+"
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)"
     rf"|<(?:svg|math)(?=[\s/])(?:[^>=]|{_VALUE})*?/>"
-    r"|<(script|style|template|noscript|textarea|title|svg|math|select|iframe|object|canvas|audio|video)(?=[\s/>])"
+    r"|<(script|style|template|noscript|textarea|button|title|svg|math|select|iframe|object|canvas|audio|video)(?=[\s/>])"
     rf"{_INSIDE}>.*?(?:</\1(?=[\s/>])[^>]*+>|\Z)"
     rf"|<(/?)([a-z][^\s/>]*+)({_INSIDE})>"
     r"|<[!?/][^>]*+>",
@@ -73,7 +74,9 @@ gdpr login masthead menu modal nav navbar navigation newsletter notice notificat
 recommended related replies respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget
 """.split())
 # Words that may stand beside those in a name, as in site-footer.  Any other makes it another name: has-sidebar, right-sidebar.
-BESIDE_OUT_NAMES = frozenset("area bar block bottom box button buttons form icons links list posts section site top".split())
+BESIDE_OUT_NAMES = frozenset("""
+area bar block bottom box button buttons container form icons inner links list post posts reader section site top user wrapper
+""".split())
 # The text itself lies in these, so their class names, which often tell of other parts of the page, do not count.
 TEXT_TAGS = frozenset("article body main".split())
 
@@ -117,6 +120,7 @@ def blocks_of(page: str) -> list[Block]:
     blocks: list[Block] = []
     open_elements: list[tuple[str, bool, int, int]] = []  # tag, and what held around it: boilerplate, region, list
     out, region, regions, link, in_list, lists, last_tag = False, 0, 0, 0, 0, 0, ""
+    skipped = False  # inside a paragraph, heading or the like that is boilerplate by itself; the next block ends it
     pieces: list[str] = []
     linked = 0
 
@@ -130,7 +134,7 @@ def blocks_of(page: str) -> list[Block]:
 
     at = 0
     for match in _TAG.finditer(page):
-        if not out and match.start() > at:
+        if not out and not skipped and match.start() > at:
             pieces.append(piece := page[at : match.start()])
             if link:
                 linked += len(piece)
@@ -140,8 +144,9 @@ def blocks_of(page: str) -> list[Block]:
             link = 0 if closing else 1
         elif tag in BREAKS:
             end_block()
-            last_tag = tag
+            last_tag, skipped = tag, False
             if tag not in CONTAINERS:
+                skipped = not closing and tag not in ("html", "hr") and _is_out(tag, match[4], region > 0)[0]
                 continue
             if not closing:
                 open_elements.append((tag, out, region, in_list))
@@ -158,22 +163,31 @@ def blocks_of(page: str) -> list[Block]:
                 out, region, in_list, link = *last[1:], 0
         elif tag in ("br", "td", "th"):
             pieces.append(" ")
-    if not out:
+    if not out and not skipped:
         pieces.append(page[at:])
     end_block()
     return blocks
 
 
-def first_pass(block: Block) -> bool | None:
-    """Good, bad, or open."""
+def stop_word_density(text: str) -> float:
+    words = re.findall(r"\w+", text.lower())
+    return sum(w in STOP_WORDS for w in words) / max(1, len(words))
+
+
+def first_pass(block: Block, density: float, listed: bool) -> bool | None:
+    """Good, bad, or open.
+
+    Stop words only tell about pages in a language that is ``listed``.  On others, and in
+    long texts without links, such as code or a passage in another language, their absence means nothing.
+    """
     if block.linked > MOSTLY_LINKS and not block.region:
         return False
-    words = re.findall(r"\w+", block.text.lower())
-    density = sum(w in STOP_WORDS for w in words) / max(1, len(words))
     if len(block.text) >= LONG and density >= SOME_STOP_WORDS or len(block.text) >= SHORT and density >= MANY_STOP_WORDS:
         return True
     if block.region or len(block.text) < SHORT or density >= SOME_STOP_WORDS:
         return None
+    if not listed or len(block.text) >= LONG and not block.linked:
+        return None
     return False
 
 
@@ -218,8 +232,9 @@ def main_text(page: str | None) -> str:
     blocks = blocks_of(page or "")
     if any(b.region for b in blocks):
         blocks = [b for b in blocks if b.region]
+    listed = stop_word_density(" ".join(b.text for b in blocks if b.linked <= MOSTLY_LINKS)) >= LISTED_LANGUAGE
     for block in blocks:
-        block.good = first_pass(block)
+        block.good = first_pass(block, stop_word_density(block.text), listed)
     reject_linked_lists(blocks)
     second_pass(blocks)
     return "\n".join(b.text for b in blocks if b.good)

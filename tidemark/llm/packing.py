@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -33,6 +34,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tidemark.session import work_dir
 
@@ -55,6 +57,16 @@ def byte_level_encoding(tokenizer_json: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte-level", pat_str=PIECES, mergeable_ranks=ranks, special_tokens=special)
 
 
+LONG_BLANK = 100_000  # the faster encoder fails on white space of several times this length
+
+
+def document_ids(text: str, encoding: tiktoken.Encoding, tokenizer_json: str) -> list[int]:
+    """The tokenizer file's ids of a whole text."""
+    if len(text) >= LONG_BLANK and re.search(rf"\s{{{LONG_BLANK}}}", text):
+        return Tokenizer.from_str(tokenizer_json).encode(text, add_special_tokens=False).ids
+    return encoding.encode(text, allowed_special="all")
+
+
 def cut(ids: np.ndarray, capacity: int) -> Iterator[tuple[int, np.ndarray]]:
     """Start and ids of each piece; only the first may be shorter than the capacity."""
     first = (len(ids) - 1) % capacity + 1
@@ -79,7 +91,7 @@ def token_pieces(documents: DataFrame, tokenizer_json: str, capacity: int = CAPA
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = np.array([*encoding.encode(text.as_py() or "", allowed_special="all"), CLOSING_ID], "<u4")
+                ids = np.array([*document_ids(text.as_py() or "", encoding, shared.value), CLOSING_ID], "<u4")
                 for piece, (start, part) in enumerate(cut(ids, capacity)):
                     rows.append((doc_id, piece, start, len(part), zlib.crc32(part.tobytes()), task, seen[len(part)]))
                     seen[len(part)] += 1
