@@ -59,10 +59,10 @@ def word_rarity(documents: DataFrame) -> np.ndarray:
     """How often words occur, on a scale of four steps an octave: 1 for once, and one byte for each cell of words."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = np.zeros(1 << CELL_BITS, np.int64)
+        cells = np.zeros(1 << CELL_BITS, np.uint32)
         for batch in batches:
             for part in slices(batch, "text"):
-                cells += np.bincount(_cells(Words(part["text"], lower=True).hashes), minlength=len(cells))
+                np.add.at(cells, _cells(Words(part["text"], lower=True).hashes), np.uint32(1))
         yield packed(np.flatnonzero(cells.reshape(-1, BLOCK_CELLS).any(axis=1)), cells.reshape(-1, BLOCK_CELLS))
 
     def packed(blocks: np.ndarray, cells: np.ndarray) -> pa.RecordBatch:
@@ -73,7 +73,7 @@ def word_rarity(documents: DataFrame) -> np.ndarray:
         unpack = zstandard.ZstdDecompressor().decompress
         total = np.zeros(BLOCK_CELLS, np.int64)
         for counts in parts["counts"]:
-            total += np.frombuffer(unpack(counts.as_py()), np.int64)
+            total += np.frombuffer(unpack(counts.as_py()), np.uint32)
         level = np.minimum(255, 1 + 4 * np.log2(np.maximum(total, 1))).astype(np.uint8)
         return pa.table({"block": parts["block"][:1], "level": pa.array([level.tobytes()], pa.binary())})
 
