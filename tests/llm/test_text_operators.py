@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from tidemark.llm.benchmarks import drop_contaminated, find_benchmark_passages
+from tidemark.llm.benchmarks import benchmark_parts, drop_contaminated, find_benchmark_passages
 from tidemark.llm.lines import remove_repeated_lines
 from tidemark.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tidemark.llm.passages import remove_repeated_passages
@@ -121,6 +121,34 @@ def test_benchmark_passages(spark, documents, texts):
     assert not any(r.n_hit for r in find_benchmark_passages(documents, benchmark.limit(0)).collect())
 
 
+@pytest.mark.parametrize("most_words", [10**6, 300])
+def test_benchmark_passages_equal_a_plain_search(spark, documents, texts, most_words):
+    """Also with a benchmark that is searched for in several passes."""
+    known = [t.split() for t in texts.values() if t and len(t.split()) > 30]
+    items = {f"i{i}": " ".join(known[i][i % 7 : i % 7 + 3 + 2 * i]) for i in range(20)} | {"short": "two, Words", "again": " ".join(known[3][:25])}
+    benchmark = spark.createDataFrame(list(items.items()), "item_id string, text string")
+    assert (len(benchmark_parts(benchmark, most_words)) > 1) == (most_words == 300)
+    split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]+", lambda m: m[0].lower(), t or ""))
+    windows: dict[tuple, set[str]] = {}
+    for item, text in items.items():
+        w = split(text)
+        for i in range(max(1, len(w) - 9)):
+            windows.setdefault(tuple(w[i : i + 10]), set()).add(item)
+    want = {}
+    for doc, text in texts.items():
+        w, hit, named = split(text), set(), set()
+        for size in {len(x) for x in windows}:
+            for i in range(len(w) - size + 1):
+                if found := windows.get(tuple(w[i : i + size])):
+                    hit.update(range(i, i + size))
+                    named |= found
+        want[doc] = (len(w), len(hit), sorted(named))
+    got = find_benchmark_passages(documents, benchmark, most_words=most_words).collect()
+    assert {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in got} == want and sum(w[1] > 0 for w in want.values()) > 20
+    kept = drop_contaminated(documents, benchmark, most_words=most_words)
+    assert kept.columns == documents.columns and {r.doc_id for r in kept.collect()} == {i for i, w in want.items() if not w[1]}
+
+
 def test_toxicity_lexicon(spark, documents, texts):
     # Made up: "grubbish" is the insult, "grubber" a harmless word that begins like it.
     rng = random.Random(1)

@@ -6,8 +6,10 @@ hashes: a table of shifts, looked up by the last two words of the current
 position, says how far a text can be skipped; where it says zero, the patterns
 filed under those two words are compared word by word.
 
-Corpus texts are read once and nothing of them is shuffled.  The benchmark is a
-test set of bounded size, checked before it is sent to the executors.
+Nothing of the corpus texts is shuffled.  The index that the executors hold has at
+most ``most_words`` patterns, about 100 bytes each.  A larger benchmark is dealt
+into parts of whole items, and the corpus is searched for one part after another;
+what each pass found is written next to the texts, so the result is the same.
 
 Defined results: null and empty texts, and texts without words, have no words
 and no hits; null or wordless items match nothing; an item given twice counts
@@ -23,17 +25,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.components import stored
 from tidemark.llm.words import LETTERS_DIGITS, Words, slices
 
 WINDOW = 10
+MOST_WORDS = 2_000_000  # of the benchmark, searched for in one pass
 SHIFT_SLOTS = 1 << 18
 LANE = 512
 
 
 class PatternsOfOneLength:
-    """Shift table and suffix buckets of the patterns with ``length`` words."""
+    """Shift table and suffix buckets of the patterns with ``length`` words.
 
-    def __init__(self, rows: np.ndarray, items: list[np.ndarray]) -> None:
+    Pattern ``i`` comes from the ``items`` between ``bounds[i]`` and ``bounds[i + 1]``.
+    """
+
+    def __init__(self, rows: np.ndarray, items: np.ndarray, bounds: np.ndarray) -> None:
         self.length = rows.shape[1]
         self.tail = min(2, self.length)
         self.shift = np.full(SHIFT_SLOTS, self.length - self.tail + 1, np.int32)
@@ -42,7 +49,8 @@ class PatternsOfOneLength:
             np.minimum.at(self.shift, slots.astype(np.int64), self.length - 1 - last)
         suffix = self._block(rows[:, -self.tail], rows[:, -1])
         order = np.argsort(suffix, kind="stable")
-        self.suffix, self.rows, self.items = suffix[order], rows[order], [items[i] for i in order]
+        self.suffix, self.rows, self.number = suffix[order], rows[order], order
+        self.items, self.bounds = items, bounds
 
     def _block(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
         return last if self.tail == 1 else first * np.uint64(0x9E3779B97F4A7C15) ^ last
@@ -60,7 +68,7 @@ class PatternsOfOneLength:
                 for back in range(self.length):
                     same &= h[at - back] == self.rows[low, -1 - back]
                 ends.append(at[same])
-                found.append(low[same])
+                found.append(self.number[low[same]])
                 low = low + 1
         none = np.zeros(0, np.int64)
         return np.concatenate([none, *ends]), np.concatenate([none, *found])
@@ -89,72 +97,109 @@ class BenchmarkIndex:
 
     def __init__(self, item_ids: list[str | None], texts: pa.Array, window: int = WINDOW) -> None:
         words = Words(texts, LETTERS_DIGITS, lower=True)
-        by_length: dict[int, dict[bytes, set[str]]] = {}
-        for item, a, b in zip(item_ids, words.bounds[:-1], words.bounds[1:]):
-            size = min(window, b - a)
-            for i in range(a, b - size + 1 if size else a):
-                named = by_length.setdefault(size, {}).setdefault(words.hashes[i : i + size].tobytes(), set())
-                if item is not None:
-                    named.add(item)
-        self.groups = [
-            PatternsOfOneLength(
-                np.frombuffer(b"".join(found), np.uint64).reshape(-1, size), [np.array(sorted(x)) for x in found.values()]
-            )
-            for size, found in sorted(by_length.items())
-        ]
+        self.names = sorted({i for i in item_ids if i is not None})
+        codes = {name: code for code, name in enumerate(self.names)}
+        code = np.array([codes.get(i, len(codes)) for i in item_ids], np.uint64)
+        count = np.diff(words.bounds)
+        length = np.minimum(window, count)
+        self.groups = []
+        for size in np.unique(length[length > 0]).tolist():
+            own = np.flatnonzero(length == size)
+            runs = count[own] - size + 1
+            first = np.arange(runs.sum()) + np.repeat(words.bounds[own] - (np.cumsum(runs) - runs), runs)
+            rows = np.column_stack([words.hashes[first[:, None] + np.arange(size)], np.repeat(code[own], runs)])
+            rows = np.unique(rows, axis=0)
+            new = np.flatnonzero(np.r_[True, (rows[1:, :-1] != rows[:-1, :-1]).any(axis=1)])
+            self.groups.append(PatternsOfOneLength(
+                np.ascontiguousarray(rows[new, :-1]), rows[:, -1].astype(np.int32), np.r_[new, len(rows)]))
 
     def search(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[list[str]]]:
-        """For each text its words, how many of them lie in an occurrence, and the items found."""
+        """Where each text's words begin and end, which words lie in an occurrence, and the items found in each text."""
         words = Words(texts, LETTERS_DIGITS, lower=True)
         change = np.zeros(len(words) + 1, np.int64)
-        items: list[set[str]] = [set() for _ in range(len(texts))]
+        items: list[set[int]] = [set() for _ in range(len(texts))]
         for group in self.groups:
             end, pattern = group.find(words)
             np.add.at(change, end - group.length + 1, 1)
             np.add.at(change, end + 1, -1)
             text = np.searchsorted(words.bounds, end, "right") - 1
             for t, p in set(zip(text.tolist(), pattern.tolist())):
-                items[t].update(group.items[p].tolist())
-        hits = np.concatenate([[0], np.cumsum(np.cumsum(change[:-1]) > 0)])[words.bounds]
-        return np.diff(words.bounds), np.diff(hits), [sorted(x) for x in items]
-
-
-def build_index(benchmark: DataFrame, item_id: str = "item_id", text: str = "text", window: int = WINDOW,
-                most_bytes: int = 256 << 20) -> BenchmarkIndex:
-    """The search index of a benchmark.  A benchmark beyond ``most_bytes`` of text is refused, never cut."""
-    items = benchmark.select(F.col(item_id).cast("string").alias("item"), F.col(text).alias("body")).dropna(subset="body")
-    size = items.agg(F.sum(F.octet_length("body"))).first()[0] or 0
-    if size > most_bytes:
-        raise ValueError(f"the benchmark holds {size} bytes of text; search it in parts of at most {most_bytes}")
-    rows = items.toArrow()
-    return BenchmarkIndex(rows["item"].to_pylist(), rows["body"].combine_chunks(), window)
+                items[t].update(group.items[group.bounds[p] : group.bounds[p + 1]].tolist())
+        nameless = len(self.names)
+        return words.bounds, np.cumsum(change[:-1]) > 0, [[self.names[i] for i in sorted(x - {nameless})] for x in items]
 
 
-def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Per document: ``n_words``, ``n_hit`` words inside benchmark passages, and the ``items`` they come from."""
-    index = documents.sparkSession.sparkContext.broadcast(build_index(benchmark, window=window))
+def benchmark_parts(benchmark: DataFrame, most_words: int = MOST_WORDS) -> list[DataFrame]:
+    """The items with a text, dealt by hash into parts of about half of ``most_words`` if they hold more than that."""
+    items = benchmark.select(F.col("item_id").cast("string").alias("item"), F.col("text").alias("body")).dropna(subset="body")
+    words = items.agg(F.sum(F.regexp_count("body", F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")))).first()[0] or 0
+    if words <= most_words:
+        return [items]
+    parts = -(-2 * words // most_words)
+    return [items.where(F.pmod(F.xxhash64("item", "body"), F.lit(parts)) == part) for part in range(parts)]
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                n_words, n_hit, items = index.value.search(part["text"])
-                yield pa.record_batch(
-                    [part["doc_id"], n_words, n_hit, pa.array(items, pa.list_(pa.string()))], ["doc_id", "n_words", "n_hit", "items"])
 
-    return documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(
-        search, "doc_id bigint, n_words bigint, n_hit bigint, items array<string>")
+def build_index(items: DataFrame, window: int = WINDOW) -> BenchmarkIndex:
+    """The search index of one part of a benchmark."""
+    rows = items.toArrow()
+    return BenchmarkIndex(rows["item"].to_pylist(), rows["body"].combine_chunks(), window)
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW, most_words: int = MOST_WORDS) -> DataFrame:
+    """Per document: ``n_words``, ``n_hit`` words inside benchmark passages, and the ``items`` they come from."""
+    context = documents.sparkSession.sparkContext
+
+    def search(rows: DataFrame, part: DataFrame, last: bool) -> DataFrame:
+        index = context.broadcast(build_index(part, window))
+
+        def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for texts in slices(batch, "text"):
+                    bounds, hit, items = index.value.search(texts["text"])
+                    earlier = zip(texts["hit"].to_pylist(), texts["items"].to_pylist())
+                    for i, (bits, names) in enumerate(earlier):
+                        if bits is not None:
+                            own = hit[bounds[i] : bounds[i + 1]]
+                            own |= np.unpackbits(np.frombuffer(bits, np.uint8), count=len(own)).view(bool)
+                            items[i] = sorted({*items[i], *names})
+                    items = pa.array(items, pa.list_(pa.string()))
+                    if last:
+                        hits = np.diff(np.r_[0, np.cumsum(hit)][bounds])
+                        yield pa.record_batch([texts["doc_id"], np.diff(bounds), hits, items], ["doc_id", "n_words", "n_hit", "items"])
+                    else:
+                        bits = [np.packbits(hit[a:b]).tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
+                        yield pa.record_batch(
+                            [texts["doc_id"], texts["text"], pa.array(bits, pa.binary()), items], ["doc_id", "text", "hit", "items"])
+
+        return rows.mapInArrow(find, "doc_id bigint, n_words bigint, n_hit bigint, items array<string>" if last else rows.schema)
+
+    rows = documents.select(
+        F.col("doc_id").cast("bigint").alias("doc_id"), "text",
+        F.lit(None).cast("binary").alias("hit"), F.lit(None).cast("array<string>").alias("items"))
+    *parts, last = benchmark_parts(benchmark, most_words)
+    for part in parts:
+        rows = stored(search(rows, part, last=False), "searched")
+    return search(rows, last, last=True)
+
+
+def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW, most_words: int = MOST_WORDS) -> DataFrame:
     """The documents, all columns as they are, without those that hold a benchmark passage."""
-    index = documents.sparkSession.sparkContext.broadcast(build_index(benchmark, window=window))
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                yield part.filter(pa.array(index.value.search(part["text"])[1] == 0))
+    def clean(rows: DataFrame, part: DataFrame) -> DataFrame:
+        index = rows.sparkSession.sparkContext.broadcast(build_index(part, window))
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for texts in slices(batch, "text"):
+                    bounds, hit, _ = index.value.search(texts["text"])
+                    yield texts.filter(pa.array(np.diff(np.r_[0, np.cumsum(hit)][bounds]) == 0))
+
+        return rows.mapInArrow(search, rows.schema)
 
-    return documents.mapInArrow(search, documents.schema)
+    *parts, last = benchmark_parts(benchmark, most_words)
+    for part in parts:
+        documents = stored(clean(documents, part), "searched")
+    return clean(documents, last)
 
 
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
