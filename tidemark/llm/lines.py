@@ -36,6 +36,7 @@ from tidemark.llm.words import Words, mix, signed, slices
 
 CELL_BITS = 22  # of the table of word counts
 BLOCK_CELLS = 4096
+COUNTED_BYTES = 1 << 20  # of text at once while words are counted
 MOST_TOKENS = 1_000_000
 
 # Sketches grow at these sizes, or the bits of unlike long lines would be as close as those of like ones.
@@ -61,7 +62,7 @@ def word_rarity(documents: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = np.zeros(1 << CELL_BITS, np.uint32)
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", COUNTED_BYTES):
                 np.add.at(cells, _cells(Words(part["text"], lower=True).hashes), np.uint32(1))
         yield packed(np.flatnonzero(cells.reshape(-1, BLOCK_CELLS).any(axis=1)), cells.reshape(-1, BLOCK_CELLS))
 

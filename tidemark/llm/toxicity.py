@@ -76,7 +76,7 @@ def folded_words(text: str | None) -> list[str]:
 class _Kept(dict):
     """Results of a function by argument, emptied when full.  Texts repeat their words, so most are found here."""
 
-    def __init__(self, function, most: int = 1 << 19) -> None:
+    def __init__(self, function, most: int = 1 << 17) -> None:
         super().__init__()
         self.function, self.most = function, most
 
