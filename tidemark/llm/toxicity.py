@@ -23,7 +23,7 @@ import re
 import unicodedata
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from itertools import accumulate
 
@@ -76,7 +76,7 @@ def folded_words(text: str | None) -> list[str]:
 class _Kept(dict):
     """Results of a function by argument, emptied when full.  Texts repeat their words, so most are found here."""
 
-    def __init__(self, function, most: int = 1 << 17) -> None:
+    def __init__(self, function, most: int = 1 << 19) -> None:
         super().__init__()
         self.function, self.most = function, most
 
@@ -97,15 +97,15 @@ class Lexicon:
     middle: float = 1.0
 
     def __post_init__(self) -> None:
-        self._known = None
+        self._measure = None
 
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"_known": None}
+        return self.__dict__ | {"_measure": None}
 
     def __setstate__(self, state: dict) -> None:
         self.__dict__.update(state)
 
-    def _matcher(self) -> _Kept:
+    def _matcher(self) -> Callable[[str], tuple[int, float]]:
         machine = ahocorasick.Automaton()
         for term in self.exceptions:
             machine.add_word(term, (len(term), None))
@@ -113,9 +113,9 @@ class Lexicon:
             machine.add_word(term, (len(term), weight))
         machine.make_automaton()
 
-        def measure(piece: str) -> tuple[int, float]:
-            """Words in a piece of text, and the weight of its matches: the heaviest for each word, if no exception covers it."""
-            words = folded_words(piece)
+        def measure(text: str) -> tuple[int, float]:
+            """Words in a text, and the weight of its matches: the heaviest for each word, if no exception covers it."""
+            words = folded_words(text)
             best: dict[int, float] = {}
             found = list(machine.iter(" " + " ".join(words) + " ")) if self.terms and words else []
             covered = sorted((end - size + 1, end) for end, (size, weight) in found if weight is None)
@@ -127,20 +127,13 @@ class Lexicon:
                     best[start] = max(weight, best.get(start, 0.0))
             return len(words), sum(best.values())
 
-        return _Kept(measure)
+        return measure
 
     def density(self, text: str | None) -> float:
         """Weight per hundred words, with 25 words added to every text so that short ones need more than chance."""
-        if self._known is None:
-            self._known = self._matcher()
-        known, words, weight = self._known, 0, 0.0
-        for piece in (text or "").split():
-            n, w = known[piece]
-            words += n
-            weight += w
-        # Phrases reach over several pieces.  Exceptions only matter to texts with a match.
-        if any(" " in t.strip() for t in self.terms) or weight and any(" " in t.strip() for t in self.exceptions):
-            words, weight = known.function(text or "")
+        if self._measure is None:
+            self._measure = self._matcher()
+        words, weight = self._measure(text or "")
         return 100 * weight / (words + 25)
 
     def score(self, text: str | None) -> float:
