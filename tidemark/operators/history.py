@@ -1,4 +1,4 @@
-"""Versions of a table over its periods: validity spans, sizes per period, comparison of two states.
+"""Versions of a table over its periods: validity spans, sizes per period, comparison of two states, the changes between them.
 
 A key's rows are replaced as a whole in every period that has a valid change
 for it.  So a row holds from its own period to the key's next touched one, and
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import UPSERT
-from tidemark.operators.changes import FEED_COLUMNS, PERIOD, valid_changes
+from tidemark.operators.changes import ACTION, FEED_COLUMNS, PERIOD, valid_changes
 
 VALID_FROM, VALID_TO = "valid_from", "valid_to"
 _K, _P = "_history_key", "_history_period"
@@ -55,6 +55,53 @@ def size_by_period(history: DataFrame, key: str, group: str, periods: list[str])
         *[F.sum(c).alias(c) for c in ("row_count", "distinct_keys", "null_keys")])
 
 
+def with_absences(history: DataFrame, key: str) -> DataFrame:
+    """The history with one more row, null but for its key and span, for every span in which a key has no rows.
+
+    The spans of each key then cover all periods without a gap.
+    """
+    begins = history.select(key, VALID_FROM).unionByName(
+        history.where(F.col(VALID_TO).isNotNull()).select(key, F.col(VALID_TO).alias(VALID_FROM))).unionByName(
+        history.select(key, F.lit(None).cast("string").alias(VALID_FROM))).distinct()
+    ends = F.lead(VALID_FROM).over(Window.partitionBy(key).orderBy(F.asc_nulls_first(VALID_FROM)))
+    spans = begins.select(F.col(key).alias(_K), F.col(VALID_FROM).alias(_P), ends.alias("_history_end"))
+    joined = spans.join(history, F.col(key).eqNullSafe(F.col(_K)) & F.col(VALID_FROM).eqNullSafe(F.col(_P)), "left")
+    renamed = {key: _K, VALID_FROM: _P, VALID_TO: "_history_end"}
+    return joined.select(*[F.col(renamed.get(c, c)).alias(c) for c in history.columns])
+
+
+def _counted_rows(previous: DataFrame, new: DataFrame) -> DataFrame:
+    """Every distinct row of two states, with how often each holds it (``_old``, ``_new``)."""
+    columns = new.columns
+    sides = previous.select(*columns, F.lit(1).alias("_old"), F.lit(0).alias("_new")).unionByName(
+        new.select(*columns, F.lit(0).alias("_old"), F.lit(1).alias("_new")))
+    return sides.groupBy(columns).agg(F.sum("_old").alias("_old"), F.sum("_new").alias("_new"))
+
+
+def _differing_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The keys whose counted rows differ, with the number of rows on each side."""
+    return rows.groupBy(F.col(key).alias(_K)).agg(
+        F.sum("_old").alias("previous_rows"), F.sum("_new").alias("new_rows"),
+        F.max(F.col("_old") != F.col("_new")).alias("differs")).where("differs").drop("differs")
+
+
+def changes_between(previous: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """The change rows that turn one state into another when they are applied as a single period.
+
+    A key whose rows differ brings all its new rows, repeats included, as
+    ``update`` if it was there before and as ``add`` if not.  A key that is gone
+    brings one ``delete`` row, null but for the key.  A null key is a key like
+    any other.  Equal states give no rows.
+    """
+    keys = _differing_keys(_counted_rows(previous, new), key)
+    others = [c for c in new.columns if c != key]
+    action = F.when(F.col("previous_rows") > 0, "update").otherwise("add").alias(ACTION)
+    came = new.join(keys.where("new_rows > 0"), F.col(key).eqNullSafe(F.col(_K))).select(key, action, *others)
+    gone = keys.where("new_rows = 0").select(
+        F.col(_K).alias(key), F.lit("delete").alias(ACTION), *[F.lit(None).cast(new.schema[c].dataType).alias(c) for c in others])
+    return came.unionByName(gone)
+
+
 def compare_states(previous: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """Keys whose rows differ between two states with the same columns, and the columns whose values differ.
 
@@ -63,12 +110,8 @@ def compare_states(previous: DataFrame, new: DataFrame, key: str) -> DataFrame:
     task gathers all the rows of a key.
     """
     columns = new.columns
-    sides = previous.select(*columns, F.lit(1).alias("_old"), F.lit(0).alias("_new")).unionByName(
-        new.select(*columns, F.lit(0).alias("_old"), F.lit(1).alias("_new")))
-    rows = sides.groupBy(columns).agg(F.sum("_old").alias("_old"), F.sum("_new").alias("_new"))
-    keys = rows.groupBy(F.col(key).alias(_K)).agg(
-        F.sum("_old").alias("previous_rows"), F.sum("_new").alias("new_rows"),
-        F.max(F.col("_old") != F.col("_new")).alias("differs")).where("differs").drop("differs")
+    rows = _counted_rows(previous, new)
+    keys = _differing_keys(rows, key)
 
     changed = keys.where("previous_rows > 0 and new_rows > 0").select(F.col(_K).alias("_changed"))
     cells = F.explode(F.array(*[

@@ -195,3 +195,40 @@ def center_scorecard(summary: DataFrame) -> DataFrame:
     rank = F.rank().over(Window.partitionBy("month").orderBy(F.desc("interactions"))).cast("int")
     return agg.select("month", "contact_center_name", "interactions", "calls",
                       avg.alias("avg_call_minutes"), rank.alias("rank_in_month"))
+
+
+def explain_call_length(star_instants: DataFrame) -> DataFrame:
+    """Per centre name: how its mean call length differs from that of all calls, in three parts that add up to the difference.
+
+    ``after_part`` is time after the agent's resolution, such as surveys.  ``mix_part``
+    is what the centre's departments would make of it if each took its usual working
+    time, and ``work_part`` the rest: longer or shorter work than usual in the same
+    departments.  Only calls with all three times count.  The calls are read once;
+    everything after that works on one row per centre name and department.
+    """
+    start, resolution, end = (F.unix_micros(c) for c in ("interaction_start", "agent_resolution_timestamp", "interaction_end"))
+    calls = star_instants.where(F.col("channel") == PHONE).select(
+        "contact_center_name", "department", (resolution - start).alias("_work"), (end - resolution).alias("_after"))
+
+    def minutes(micros: str) -> Column:
+        return (F.sum(F.col(micros).cast("decimal(20,0)")).cast("double") / F.lit(60_000_000.0)).alias(micros)
+
+    cells = calls.dropna(subset=["_work", "_after"]).groupBy("contact_center_name", "department").agg(
+        F.count("*").alias("_n"), minutes("_work"), minutes("_after"))
+    department = Window.partitionBy("department")
+    usual = F.col("_n") * F.sum("_work").over(department) / F.sum("_n").over(department)
+    centers = cells.withColumn("_usual", usual).groupBy("contact_center_name").agg(
+        F.sum("_n").alias("calls"), *[F.sum(c).alias(c) for c in ("_work", "_after", "_usual")])
+
+    def mean(total: str) -> Column:
+        return F.col(total) / F.col("calls")
+
+    def mean_of_all(total: str) -> Column:
+        return F.sum(total).over(Window.partitionBy()) / F.sum("calls").over(Window.partitionBy())
+
+    return centers.select(
+        "contact_center_name", "calls", (mean("_work") + mean("_after")).alias("avg_minutes"),
+        (mean("_work") + mean("_after") - mean_of_all("_work") - mean_of_all("_after")).alias("difference"),
+        (mean("_after") - mean_of_all("_after")).alias("after_part"),
+        (mean("_usual") - mean_of_all("_work")).alias("mix_part"),
+        (mean("_work") - mean("_usual")).alias("work_part"))

@@ -8,22 +8,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import history as hi
+from tidemark.operators import reports as rp
+from tidemark.operators import revisions as rv
+from tidemark.operators.changes import select_periods, valid_changes
+from tidemark.operators.cleaning import clean_table
 from tidemark.operators.staffing import peak_open_calls
 from tidemark.plans.tables import CurrentTables
 from tidemark.session import database_dir, work_dir
 from tidemark.sinks.catalog import ensure_database, only_run, save_table
-from tidemark.sources.landed import read_landed_tables
+from tidemark.sinks.files import read_table, write_table
+from tidemark.sources.landed import Landing, read_landed_tables
+from tidemark.sources.listing import CHANGE_FOLDER
 
 log = logging.getLogger("tidemark")
 
 INTERACTIONS, CENTERS = "interactions", "contact_centers"
 
 
+def _versions(landing: Landing, table: str) -> DataFrame:
+    return hi.version_history(landing.snapshots[table], landing.feed(table), landing.key(table))
+
+
 def _history(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[str]]:
     landing = read_landed_tables(spark, tables_dir)
     periods = sorted(r.period for r in landing.periods_of(INTERACTIONS).collect())  # one for each change file
-    feed = landing.feed(INTERACTIONS)
-    return hi.version_history(landing.snapshots[INTERACTIONS], feed, landing.key(INTERACTIONS)), periods
+    return _versions(landing, INTERACTIONS), periods
 
 
 def build_interaction_history(spark: SparkSession, tables_dir: str, db: str = "interaction_versions") -> DataFrame:
@@ -68,3 +77,54 @@ def peak_concurrent_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
     peaks = peak_open_calls(calls, "contact_center_id", "interaction_start", "agent_resolution_timestamp")
     seats = current.raw(CENTERS).groupBy("contact_center_id").agg(F.max("seats").alias("seats"))
     return peaks.join(seats, "contact_center_id", "left")
+
+
+def derive_change_file(spark: SparkSession, tables_dir: str, last_period: str = "202504") -> DataFrame:
+    """The change file that turns the interactions of the run that ended with ``last_period`` into the current ones.
+
+    It is written as ``delta/interactions_delta_<newest period>.csv`` below a new
+    work folder, for systems that keep their own copy by replaying changes, and
+    read back from there.  Only keys that a later file names can differ, so the
+    states are compared for those alone.
+    """
+    landing = read_landed_tables(spark, tables_dir)
+    key = landing.key(INTERACTIONS)
+    later = valid_changes(select_periods(landing.feed(INTERACTIONS), after=last_period))
+    named = later.select(F.col(key).alias("_named")).distinct()
+    root = work_dir(spark, "derived-changes")
+    sides = {"previous": CurrentTables(landing, up_to=last_period), "new": CurrentTables(landing)}
+    for side, tables in sides.items():  # each is read twice below
+        rows = tables.interactions_raw.join(named, F.col(key).eqNullSafe(F.col("_named")), "left_semi")
+        rows.write.parquet(f"{root}/{side}")
+    changes = hi.changes_between(*(spark.read.parquet(f"{root}/{side}") for side in sides), key)
+    newest = max([last_period, *landing.periods])
+    path = f"{root}/{CHANGE_FOLDER}/{INTERACTIONS}_delta_{newest}.csv"
+    write_table(changes, path, "csv")
+    log.info("Wrote the changes since %s to %s", last_period, path)
+    return read_table(spark, path, "csv", changes.schema)
+
+
+def point_in_time_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The monthly support summary under each centre's name at the time of the contact."""
+    landing = read_landed_tables(spark, tables_dir)
+    current = CurrentTables(landing)
+    facts = rv.attach_centers_of_the_time(current.interactions, _versions(landing, CENTERS))
+    return rp.support_summary(rp.attach_departments(facts, current.service_categories))
+
+
+def summary_revision_ledger(spark: SparkSession, tables_dir: str, db: str = "summary_revisions") -> DataFrame:
+    """How each period's change files revised the support summary, stored as ``<db>.ledger``.
+
+    ``<db>.opening_report`` holds the summary of the snapshots alone.  With the
+    changes of all periods up to any one added, it gives the report of that period.
+    """
+    landing = read_landed_tables(spark, tables_dir)
+    categories = CurrentTables(landing).service_categories
+    snapshots = [clean_table(landing.snapshots[t], t) for t in (INTERACTIONS, CENTERS)]
+    opening = rp.support_summary(rp.star_join(*snapshots, categories))
+    facts = clean_table(_versions(landing, INTERACTIONS), INTERACTIONS)
+    ledger = rv.summary_revisions(rv.star_join_over_time(facts, _versions(landing, CENTERS), categories))
+    ensure_database(spark, db, database_dir(spark, db))
+    with only_run(spark, db):
+        save_table(opening, db, "opening_report")
+        return spark.table(save_table(ledger, db, "ledger"))

@@ -71,6 +71,13 @@ def agent_work_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rp.agent_work_time(current.interactions_instants, current.contact_centers)
 
 
+def explain_call_length_by_center(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why a centre's phone calls are longer or shorter than average: time after resolution, departments or the work itself."""
+    current = _current(spark, tables_dir)
+    return rp.explain_call_length(
+        rp.star_join(current.interactions_instants, current.contact_centers, current.service_categories))
+
+
 def department_quarter_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rp.department_quarter_volume(_summary(_current(spark, tables_dir)))
 
