@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import changes as ch
 from tidemark.operators import quality as q
-from tidemark.streaming.changes import ChangeActivitySink, StreamingReplay, change_file_stream, start_quarantine
+from tidemark.operators import reports as rp
+from tidemark.streaming.changes import ChangeActivitySink, StreamingReplay, StreamingSummary, change_file_stream, start_quarantine
 
 # Keys, values and change files below are made up for the test.
 SCHEMA = "k string, action string, v string, source_file string"
@@ -151,3 +152,37 @@ def test_only_touched_buckets_are_rewritten(spark):
     for number in (1, 2, 3):  # folders that nobody can be reading go
         replayer.apply_batch(change_rows(spark, "202503", [("1", "update", str(number))]), number)
     assert bag(replayer.state().where("k in ('1', '2')")) == Counter({("1", "1"): 1, ("1", "2"): 1, ("1", "3"): 1, ("2", "v"): 1})
+
+
+def test_the_summary_follows_every_batch_without_reading_other_rows(spark):
+    schema = "interaction_id bigint, channel string, contact_center_name string, department string, " \
+             "interaction_start timestamp_ntz, call_duration_minutes bigint"
+
+    def rows(*found):
+        texts = spark.createDataFrame(found, schema.replace("timestamp_ntz", "string"))
+        return texts.withColumn("interaction_start", F.col("interaction_start").cast("timestamp_ntz"))
+
+    def changes(period, *found):
+        return rows(*(r[1:] for r in found)).join(spark.createDataFrame([(r[1], r[0]) for r in found], "id bigint, action string"),
+                                                F.col("interaction_id").eqNullSafe(F.col("id"))).drop("id").withColumn(
+            "source_file", F.lit(path(period)))
+
+    may, june = "2024-05-03 10:00:00", "2024-06-03 10:00:00"
+    base = rows((1, "phone", "A", "x", may, 5), (1, "phone", "A", "x", may, 6), (2, "phone", "A", "x", may, None),
+                (3, "mail", "A", "x", may, None), (None, "phone", None, "x", None, 2))
+    batches = [
+        changes("202502", ("delete", 1, None, None, None, None, None), ("add", 4, "mail", "B", "y", june, 7)),
+        changes("202503", ("update", 3, "phone", "A", "x", may, 9), ("delete", None, None, None, None, None, None)),
+        changes("202501", ("add", 4, "phone", "B", "y", june, 1), ("noop", 2, "phone", "A", "x", may, 1)),  # lands late
+    ]
+    root = tempfile.mkdtemp(prefix="tidemark-summary-")
+    read = []
+    for number, batch in enumerate(batches):
+        follower = StreamingSummary(base, "t", "interaction_id", root, lambda part: read.append(part) or part, buckets=16)
+        if number == 1:  # stopped after the state was written and before the summary was
+            StreamingReplay(base, "t", "interaction_id", root, buckets=16).apply_batch(batch, number)
+        for _ in range(2):  # a repeated batch counts once
+            follower.apply_batch(batch, number)
+        assert bag(follower.summary()) == bag(rp.support_summary(follower.state()))
+    assert {r.contact_center_name: r.total_call_duration for r in follower.summary().collect()} == {"A": 9, "B": 7}
+    assert read[-1].count() <= 2

@@ -1,6 +1,6 @@
-"""The monthly summary over time: under the centre names of the day, and how each run revised it.
+"""The monthly summary over time: under the centre names of the day, how each run revised it, and totals that follow changes.
 
-Both join the facts with the centres' history (:mod:`tidemark.operators.history`),
+The first two join the facts with the centres' history (:mod:`tidemark.operators.history`),
 a small dimension with a span of periods on every row.  Periods compare as whole
 numbers; a row of the snapshot begins at 0 and a current one never ends.
 """
@@ -71,3 +71,25 @@ def summary_revisions(star_over_time: DataFrame) -> DataFrame:
         F.sum("minutes").alias(CHANGES[2]))
     return figures.where(" or ".join(f"{c} <> 0" for c in CHANGES)).select(
         F.format_string("%06d", "at").alias(PERIOD), *labels, *CHANGES)
+
+
+def summary_totals(star: DataFrame, sign: int = 1) -> DataFrame:
+    """Figures per summary group that add up over sets of rows without an id in common; negated to take rows away."""
+    figures = {"rows": F.count("*"), "ids": F.count_distinct("interaction_id"), "timed": F.count("call_duration_minutes"),
+               "minutes": F.coalesce(F.sum("call_duration_minutes").cast("bigint"), F.lit(0))}
+    return star.groupBy(F.expr(SUMMARY_MONTH).alias("month"), *SUMMARY_LABELS).agg(
+        *[(F.lit(sign) * f).cast("bigint").alias(name) for name, f in figures.items()])
+
+
+def add_totals(totals: DataFrame) -> DataFrame:
+    """One row for each group that still has rows."""
+    return totals.groupBy("month", *SUMMARY_LABELS).agg(
+        *[F.sum(c).alias(c) for c in ("rows", "ids", "timed", "minutes")]).where("rows > 0")
+
+
+def summary_of_totals(totals: DataFrame) -> DataFrame:
+    """The monthly summary that the totals stand for."""
+    return totals.select(
+        "month", *SUMMARY_LABELS, F.col("ids").alias("total_interactions"),
+        F.when(F.col("channel") == PHONE, F.col("ids")).otherwise(0).alias("total_calls"),
+        F.when(F.col("timed") > 0, F.col("minutes")).alias("total_call_duration"))

@@ -32,6 +32,10 @@ _GONE = "_deleted"
 _BUCKET = "_bucket"
 
 
+def _current(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col(_GONE)).drop(_SINCE, _GONE)
+
+
 class MaintainedState:
     """The current rows of one table below ``root``, in ``buckets`` key buckets.
 
@@ -61,7 +65,18 @@ class MaintainedState:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._rows(self.log.last()).where(~F.col(_GONE)).drop(_SINCE, _GONE)
+        return _current(self._rows(self.log.last()))
+
+    def exchanged(self, number: int) -> tuple[DataFrame, DataFrame]:
+        """The current rows of the buckets that a commit replaced, before and after it.
+
+        To be asked for before the next commit, which may remove the earlier folders.
+        """
+        after = self.log.read(number)
+        before = self.log.read(number - 1) if number else after | {"folders": {}}
+        folders = before["folders"], after["folders"]
+        touched = [int(b) for b in {**folders[0], **folders[1]} if folders[0].get(b) != folders[1].get(b)]
+        return _current(self._rows(before, touched)), _current(self._rows(after, touched))
 
     def apply(self, feed: DataFrame, deliveries: dict[str, int]) -> bool:
         """Merges change rows of any periods; returns whether anything was new.

@@ -15,6 +15,7 @@ Results survive restarts and lost executors:
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +24,10 @@ from pyspark.sql.types import StructType
 
 from tidemark.functions.text import action_kind
 from tidemark.operators import quality as q
+from tidemark.operators import revisions as rv
 from tidemark.operators.changes import ACTION, PERIOD, change_feed
 from tidemark.plans.maintained import MaintainedState
+from tidemark.sinks.commits import CommitLog
 
 log = logging.getLogger("tidemark")
 
@@ -70,6 +73,47 @@ class StreamingReplay:
         return writer.start()
 
 
+class StreamingSummary(StreamingReplay):
+    """Keeps the monthly summary current beside the replayed interactions.
+
+    ``star`` joins interactions with their centres and departments.  An
+    interaction's rows all lie in one key bucket, so the figures of the buckets that
+    a batch replaced are taken off the totals and those of their new rows added.
+    No other row is read, and groups that lose rows to deletes shrink or go.
+
+    Totals are stored once for every commit of the state, under the same number.
+    A run that stops in between makes up for them when its batch is repeated.
+    """
+
+    def __init__(self, base: DataFrame, table: str, key: str, store_root: str, star: Callable[[DataFrame], DataFrame], buckets: int = 64):
+        super().__init__(base, table, key, store_root, buckets)
+        self.star = star
+        self.folder = f"{store_root.rstrip('/')}/summary"
+        self.log = CommitLog(base.sparkSession, f"{self.folder}/commits")
+
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self._follow()  # a commit must be counted before the next one
+        super().apply_batch(batch, batch_id)
+        self._follow()
+
+    def _follow(self) -> None:
+        for number in self.store.log.numbers()[len(self.log.numbers()):]:
+            before, after = self.store.exchanged(number)
+            totals = rv.summary_totals(self.star(before), -1).unionByName(rv.summary_totals(self.star(after)))
+            if number:
+                totals = totals.unionByName(self._totals())
+            name = f"totals-{number:08d}"
+            rv.add_totals(totals).write.mode("overwrite").parquet(f"{self.folder}/{name}")  # a stopped attempt is replaced
+            self.log.add({"totals": name})
+
+    def _totals(self) -> DataFrame:
+        return self.base.sparkSession.read.parquet(f"{self.folder}/{self.log.last()['totals']}")
+
+    def summary(self) -> DataFrame:
+        """The summary of the current state, read from the totals alone."""
+        return rv.summary_of_totals(self._totals() if self.log.numbers() else rv.summary_totals(self.star(self.base)))
+
+
 def start_quarantine(stream: DataFrame, key: str, out_dir: str, checkpoint: str,
                      available_now: bool = True) -> StreamingQuery:
     """Append ignored change rows to their own Parquet sink, exactly once across restarts."""
