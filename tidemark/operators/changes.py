@@ -35,6 +35,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import DELETE, IGNORED, UPSERT, action_kind, normalize_action
+from tidemark.operators.key_filters import KeyFilter
 from tidemark.sources.listing import CHANGE_FOLDER, change_period_of, change_table_of
 
 ACTION = "action"
@@ -45,10 +46,9 @@ PERIOD = "period"
 FEED_COLUMNS = (ACTION, SOURCE_FILE, PERIOD)
 
 _KEY = "_replay_key"
-_LAST = "_replay_last"
+_FIRST, _LAST = "_replay_first", "_replay_last"
 _ROW_PERIOD = "_replay_period"
 _NULL_TOUCHED = "_replay_null_touched"
-_KEY_HASH = "_replay_key_hash"
 
 
 def require_action_column(changes: DataFrame, action: str = ACTION) -> None:
@@ -128,6 +128,15 @@ def _null_safe(left: DataFrame, left_key: str, right: DataFrame, right_key: str)
     return left[left_key].eqNullSafe(right[right_key])
 
 
+def _untouched(base: DataFrame, last: DataFrame, key: str, on: Column) -> DataFrame:
+    """The base rows whose key has no valid change; ``on`` matches non-null keys."""
+    kept = base.join(last.where(F.col(_KEY).isNotNull()), on, "left_anti")
+    # The null key is one group of the aggregate, so this side has at most one row.
+    # The flag is computed from the key (not a literal) so the join stays an equi-join.
+    null_touched = F.broadcast(last.where(F.col(_KEY).isNull()).select(F.isnull(_KEY).alias(_NULL_TOUCHED)))
+    return kept.join(null_touched, F.isnull(kept[key]) == null_touched[_NULL_TOUCHED], "left_anti")
+
+
 def replay(base: DataFrame, feed: DataFrame, key: str, co_partitioned: bool = False) -> DataFrame:
     """Apply every period of ``feed`` to ``base`` by the replay rule, in one pass.
 
@@ -143,24 +152,26 @@ def replay(base: DataFrame, feed: DataFrame, key: str, co_partitioned: bool = Fa
     valid = valid_changes(feed)
     # Six-digit periods compare as integers the way they compare as text; an
     # integer maximum runs as a hash aggregation.
-    last = valid.groupBy(F.col(key).alias(_KEY)).agg(F.max(F.col(PERIOD).cast("int")).alias(_LAST))
-    # A second join key (a hash of the key, computed on both sides) keeps the
-    # join from reusing the aggregate's partitioning, so both sides reach the
-    # join through a shuffle stage: adaptive execution needs that before it
-    # can split a base partition holding a hot key.
-    touched = last.where(F.col(_KEY).isNotNull()).select(_KEY, F.xxhash64(_KEY).alias(_KEY_HASH))
-    on = base[key] == touched[_KEY]
-    if not co_partitioned:
-        on = on & (F.xxhash64(base[key]) == touched[_KEY_HASH])
-    # The null key is one group of the aggregate, so this side has at most one row.
-    # The flag is computed from the key (not a literal) so the join stays an equi-join.
-    null_touched = F.broadcast(last.where(F.col(_KEY).isNull()).select(F.isnull(_KEY).alias(_NULL_TOUCHED)))
-    kept = base.join(touched, on, "left_anti")
-    kept = kept.join(null_touched, F.isnull(kept[key]) == null_touched[_NULL_TOUCHED], "left_anti")
-    upserts = valid.where(F.col("kind") == UPSERT).withColumn(_ROW_PERIOD, F.col(PERIOD).cast("int"))
-    incoming = upserts.join(
-        last, upserts[key].eqNullSafe(last[_KEY]) & (upserts[_ROW_PERIOD] == last[_LAST]), "left_semi"
-    )
+    period = F.col(PERIOD).cast("int")
+    last = valid.groupBy(F.col(key).alias(_KEY)).agg(F.min(period).alias(_FIRST), F.max(period).alias(_LAST))
+    if co_partitioned:
+        kept = _untouched(base, last, key, base[key] == last[_KEY])
+    else:
+        named = KeyFilter(last, _KEY, feed)
+        near = named.candidates(base, key)
+        # A second join key (a hash of the key, computed on both sides) keeps the
+        # join from reusing the aggregate's partitioning, so both sides reach the
+        # join through a shuffle stage: adaptive execution needs that before it
+        # can split a base partition holding a hot key.
+        on = (near[key] == last[_KEY]) & (F.xxhash64(near[key]) == F.xxhash64(last[_KEY]))
+        kept = named.others(base, key).unionByName(_untouched(near, last, key, on))
+    upserts = valid.where(F.col("kind") == UPSERT).withColumn(_ROW_PERIOD, period)
+    # Few keys are touched in several periods; only their rows can be outdated.
+    again = last.where(F.col(_FIRST) < F.col(_LAST))
+    repeated = KeyFilter(again, _KEY, feed)
+    near = repeated.candidates(upserts, key)
+    outdated = near[key].eqNullSafe(again[_KEY]) & (near[_ROW_PERIOD] < again[_LAST])
+    incoming = repeated.others(upserts, key).unionByName(near.join(again, outdated, "left_anti"))
     kept_rows = kept.select(
         *[F.col(c) if c in base.columns else F.lit(None).cast(feed.schema[c].dataType).alias(c) for c in columns]
     )

@@ -12,6 +12,7 @@ from tidemark.operators import reports as rp
 from tidemark.operators import revisions as rv
 from tidemark.operators.changes import select_periods, valid_changes
 from tidemark.operators.cleaning import clean_table
+from tidemark.operators.key_filters import KeyFilter
 from tidemark.operators.staffing import peak_open_calls
 from tidemark.plans.tables import CurrentTables
 from tidemark.session import database_dir, work_dir
@@ -49,11 +50,18 @@ def state_size_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hi.size_by_period(history, "interaction_id", "contact_center_id", periods)
 
 
+def _named_after(landing: Landing, period: str) -> KeyFilter:
+    """The interactions that a change file after ``period`` names: no others can differ from the state of that period."""
+    later = select_periods(landing.feed(INTERACTIONS), after=period)
+    return KeyFilter(valid_changes(later), landing.key(INTERACTIONS), later)
+
+
 def compare_with_previous_run(spark: SparkSession, tables_dir: str, last_period: str = "202505") -> DataFrame:
     """Interactions that appeared, vanished or changed since the run that ended with ``last_period``."""
     landing = read_landed_tables(spark, tables_dir)
-    previous = CurrentTables(landing, up_to=last_period).interactions
-    return hi.compare_states(previous, CurrentTables(landing).interactions, landing.key(INTERACTIONS))
+    key, named = landing.key(INTERACTIONS), _named_after(landing, last_period)
+    previous, new = (named.candidates(t.interactions, key) for t in (CurrentTables(landing, up_to=last_period), CurrentTables(landing)))
+    return hi.compare_states(previous, new, key)
 
 
 def publish_unique_interactions(spark: SparkSession, tables_dir: str, db: str = "unique_interactions") -> DataFrame:
@@ -88,14 +96,11 @@ def derive_change_file(spark: SparkSession, tables_dir: str, last_period: str =
     states are compared for those alone.
     """
     landing = read_landed_tables(spark, tables_dir)
-    key = landing.key(INTERACTIONS)
-    later = valid_changes(select_periods(landing.feed(INTERACTIONS), after=last_period))
-    named = later.select(F.col(key).alias("_named")).distinct()
+    key, named = landing.key(INTERACTIONS), _named_after(landing, last_period)
     root = work_dir(spark, "derived-changes")
     sides = {"previous": CurrentTables(landing, up_to=last_period), "new": CurrentTables(landing)}
     for side, tables in sides.items():  # each is read twice below
-        rows = tables.interactions_raw.join(named, F.col(key).eqNullSafe(F.col("_named")), "left_semi")
-        rows.write.parquet(f"{root}/{side}")
+        named.candidates(tables.interactions_raw, key).write.parquet(f"{root}/{side}")
     changes = hi.changes_between(*(spark.read.parquet(f"{root}/{side}") for side in sides), key)
     newest = max([last_period, *landing.periods])
     path = f"{root}/{CHANGE_FOLDER}/{INTERACTIONS}_delta_{newest}.csv"
