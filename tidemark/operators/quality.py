@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.text import DELETE, IGNORED, UPSERT, action_kind, normalize_action, strip_whitespace
 from tidemark.functions.time import local_wall_clock, minutes_between_instants, month_start, parse_instant
 from tidemark.operators.changes import ACTION, PERIOD, SOURCE_FILE, valid_changes
+from tidemark.operators.key_filters import KeyFilter
 
 log = logging.getLogger("tidemark")
 
@@ -77,14 +78,14 @@ def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
     """Key values held by more than one row, with ``row_count`` and ``distinct_rows``.
 
     Keys are first counted (cheap: one partial count per key and task); only
-    rows of repeated keys then reach the distinct-row count.
+    rows of repeated keys, and of a few others, are then shuffled whole.
     """
-    counts = df.groupBy(F.col(key).alias(_K)).agg(F.count("*").alias("_n")).where(F.col("_n") > 1)
-    rows = df.join(counts.select(_K), df[key].eqNullSafe(counts[_K]), "left_semi")
+    repeated = key_counts(df, key).where(F.col("_n") > 1)
+    rows = KeyFilter(repeated, _K).candidates(df, key)
     whole_row = F.struct(*[F.col(c) for c in df.columns])
     return rows.groupBy(F.col(key).alias(key)).agg(
         F.count("*").alias("row_count"), F.count_distinct(whole_row).alias("distinct_rows")
-    )
+    ).where("row_count > 1")
 
 
 def exact_duplicate_rows(rows: DataFrame, source: Column, key: str, compare: list[str]) -> DataFrame:
