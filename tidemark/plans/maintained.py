@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from tidemark.functions.text import DELETE
 from tidemark.operators.changes import FEED_COLUMNS, PERIOD, valid_changes
+from tidemark.operators.key_filters import KeyFilter
 from tidemark.sinks.commits import CommitLog
 from tidemark.sources.csv import list_folder
 
@@ -98,11 +99,12 @@ class MaintainedState:
         if not touched:
             self.log.add(record)
             return False
-        rows = self._rows(record, touched).unionByName(changes, allowMissingColumns=True)
+        stored, named = self._rows(record, touched), KeyFilter(changes, self.key, feed)
+        rows = named.candidates(stored, self.key).unionByName(changes, allowMissingColumns=True)
         last = rows.groupBy(F.col(self.key).alias("_key")).agg(F.max(_SINCE).alias("_last"))
         # Joined on key and period, so both sides are dealt anew and a hot key's rows can be split.
         kept = rows.join(last, F.col(self.key).eqNullSafe(F.col("_key")) & (F.col(_SINCE) == F.col("_last")), "left_semi")
-        self._commit(kept, record, touched)
+        self._commit(kept, record, touched, named.others(stored, self.key))
         return True
 
     def _bucket(self, record: dict) -> Column:
@@ -113,10 +115,15 @@ class MaintainedState:
         paths = [f"{self.root}/{folder}" for b, folder in record["folders"].items() if buckets is None or int(b) in buckets]
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
-    def _commit(self, rows: DataFrame, record: dict, touched) -> None:
-        """Writes whole buckets and puts the record that names them in force."""
+    def _commit(self, rows: DataFrame, record: dict, touched, settled: DataFrame | None = None) -> None:
+        """Writes whole buckets and puts the record that names them in force.
+
+        ``settled`` rows come from the buckets themselves, so they are written without being dealt out again.
+        """
         version = f"rows-{(self.log.numbers() or [-1])[-1] + 1:08d}"
         dealt = rows.withColumn(_BUCKET, self._bucket(record)).hint("rebalance", _BUCKET)
+        if settled is not None:
+            dealt = dealt.unionByName(settled.withColumn(_BUCKET, self._bucket(record)), allowMissingColumns=True)
         # A stopped attempt at the same commit is replaced.
         dealt.write.mode("overwrite").partitionBy(_BUCKET).parquet(f"{self.root}/{version}")
         filled = {e.name.partition("=")[2]: f"{version}/{e.name}" for e in list_folder(self.spark, f"{self.root}/{version}") if e.is_dir}
