@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators.changes import change_feed, replay
+from tidemark.operators.history import split_by_unique_key
 from tidemark.operators.key_filters import KeyFilter
 
 
@@ -57,3 +58,10 @@ def test_replay_leaves_untouched_rows_where_they_lie(spark, large_joins):
     state = replay(base_rows(spark), change_feed(changes, "t"), "k")
     assert state.count() == 7900 and state.where("k % 80 = 0").isEmpty()
     assert moved_rows(state) < 1000
+
+
+def test_single_rows_are_published_from_where_they_lie(spark, large_joins):
+    rows = base_rows(spark)
+    unique, set_aside = split_by_unique_key(rows.unionByName(rows.where("k < 50")).unionByName(rows.where("k = 7").withColumn("home", F.lit(9))), "k")
+    assert unique.count() == 7999 and [r.k for r in set_aside.collect()] == [7, 7, 7]
+    assert moved_rows(unique) < 1000

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.text import UPSERT
 from tidemark.operators.changes import ACTION, FEED_COLUMNS, PERIOD, valid_changes
+from tidemark.operators.key_filters import KeyFilter
 
 VALID_FROM, VALID_TO = "valid_from", "valid_to"
 _K, _P = "_history_key", "_history_period"
@@ -130,9 +131,12 @@ def compare_states(previous: DataFrame, new: DataFrame, key: str) -> DataFrame:
 
 def split_by_unique_key(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """One row for each key whose rows are all equal, and all other rows with the ``reason`` why they have no such key."""
-    versions = rows.where(F.col(key).isNotNull()).distinct()
+    keyed = rows.where(F.col(key).isNotNull())
+    repeated = KeyFilter(keyed.groupBy(F.col(key).alias(_K)).agg(F.count("*").alias("_n")).where("_n > 1"), _K)
+    several = repeated.candidates(keyed, key)  # all others are the only row of their key
+    versions = several.distinct()
     unclear = versions.groupBy(F.col(key).alias(_K)).agg(F.count("*").alias("_n")).where("_n > 1").select(_K)
-    unique = versions.join(unclear, versions[key] == unclear[_K], "left_anti")
+    unique = repeated.others(keyed, key).unionByName(versions.join(unclear, versions[key] == unclear[_K], "left_anti"))
     missing = rows.where(F.col(key).isNull()).withColumn("reason", F.lit("null_key"))
-    conflicting = rows.join(unclear, rows[key] == unclear[_K], "left_semi").withColumn("reason", F.lit("conflicting_rows"))
+    conflicting = several.join(unclear, several[key] == unclear[_K], "left_semi").withColumn("reason", F.lit("conflicting_rows"))
     return unique, missing.unionByName(conflicting)
