@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.operators.changes import change_feed, replay
 from tidemark.operators.history import split_by_unique_key
 from tidemark.operators.key_filters import KeyFilter
+from tidemark.sources.csv import landing_from_csv
 
 
 @pytest.fixture
@@ -65,3 +66,14 @@ def test_single_rows_are_published_from_where_they_lie(spark, large_joins):
     unique, set_aside = split_by_unique_key(rows.unionByName(rows.where("k < 50")).unionByName(rows.where("k = 7").withColumn("home", F.lit(9))), "k")
     assert unique.count() == 7999 and [r.k for r in set_aside.collect()] == [7, 7, 7]
     assert moved_rows(unique) < 1000
+
+
+def test_csv_landing_is_parsed_once(spark, tmp_path):
+    (tmp_path / "in/initial").mkdir(parents=True)
+    (tmp_path / "in/delta").mkdir()
+    (tmp_path / "in/initial/t.csv").write_text("k,v\n1,a\n2,b\n")
+    (tmp_path / "in/delta/t_delta_202502.csv").write_text("action,k,v\nupdate,2,c\n")
+    landing = landing_from_csv(spark, str(tmp_path / "in"), store_dir=str(tmp_path / "typed"))
+    state = replay(landing.snapshots["t"], landing.feed("t"), "k")
+    assert sorted(tuple(r) for r in state.collect()) == [(1, "a"), (2, "c")]
+    assert all("/typed/" in f for f in state.inputFiles())

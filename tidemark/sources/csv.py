@@ -255,12 +255,20 @@ def load_declared(spark: SparkSession, root: str, types: Types, out_dir: str, mu
     return set_aside
 
 
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def landing_from_csv(spark: SparkSession, root: str, snapshot_folder: str = SNAPSHOT_FOLDER,
-                     change_folder: str = CHANGE_FOLDER, multiline: bool = False, types: Types | None = None):
+                     change_folder: str = CHANGE_FOLDER, multiline: bool = False, types: Types | None = None,
+                     store_dir: str | None = None):
     """A :class:`~tidemark.sources.landed.Landing` over CSV folders, ready for the replay jobs.
 
     ``types`` declares column types as in :func:`scan_landing_folders`; the number of
-    cells that do not fit is logged for every file.
+    cells that do not fit is logged for every file.  With ``store_dir``, a new folder,
+    the typed tables are kept there as Parquet, so jobs that read them several times
+    parse the CSV files only once.
 
     The listing (one row per entry of the two folders, with CSV headers) is
     built from the folder listing; it is metadata, one row per file.
@@ -270,6 +278,10 @@ def landing_from_csv(spark: SparkSession, root: str, snapshot_folder: str = SNAP
     scanned = scan_landing_folders(spark, root, snapshot_folder, change_folder, multiline, types)
     if scanned.set_aside is not None:
         log_misfits(scanned.set_aside)
+    snapshots, change_rows = scanned.snapshots, scanned.change_rows
+    if store_dir is not None:
+        snapshots = {t: _stored(df, f"{store_dir}/{t}.parquet") for t, df in snapshots.items()}
+        change_rows = {t: _stored(df, f"{store_dir}/{t}_changes.parquet") for t, df in change_rows.items()}
     rows = []
     for folder in (snapshot_folder, change_folder):
         for e in list_folder(spark, f"{root.rstrip('/')}/{folder}"):
@@ -279,4 +291,4 @@ def landing_from_csv(spark: SparkSession, root: str, snapshot_folder: str = SNAP
     listing = spark.createDataFrame(rows, schema).select(
         "path", "size_bytes", F.timestamp_millis("modified_ms").alias("modified_at"), "header"
     )
-    return Landing(spark, listing, scanned.snapshots, scanned.change_rows, snapshot_folder, change_folder)
+    return Landing(spark, listing, snapshots, change_rows, snapshot_folder, change_folder)
