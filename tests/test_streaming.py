@@ -186,3 +186,15 @@ def test_the_summary_follows_every_batch_without_reading_other_rows(spark):
         assert bag(follower.summary()) == bag(rp.support_summary(follower.state()))
     assert {r.contact_center_name: r.total_call_duration for r in follower.summary().collect()} == {"A": 9, "B": 7}
     assert read[-1].count() <= 2
+
+
+def test_the_summary_reads_only_changed_keys_of_a_large_bucket(spark):
+    base = spark.range(4000).selectExpr("cast(id as string) k", "'v' v")
+    replayer = StreamingReplay(base, "t", "k", tempfile.mkdtemp(prefix="tidemark-exchanged-"), buckets=2)
+    replayer.apply_batch(change_rows(spark, "202503", [("1", "update", "new"), ("2", "delete", None), ("x", "add", "new")]), 0)
+    before, after = (bag(rows) for rows in replayer.store.exchanged(1))
+    assert before - after == Counter({("1", "v"): 1, ("2", "v"): 1}) and after - before == Counter({("1", "new"): 1, ("x", "new"): 1})
+    assert before.total() < 50
+    replayer.apply_batch(change_rows(spark, "202502", [("1", "delete", None), ("3", "delete", None)]), 1)  # late for key 1
+    before, after = (bag(rows) for rows in replayer.store.exchanged(2))
+    assert before - after == Counter({("3", "v"): 1}) and not after - before

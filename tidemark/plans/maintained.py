@@ -31,6 +31,7 @@ log = logging.getLogger("tidemark")
 _SINCE = "_since_period"  # 0 for a row of the snapshot
 _GONE = "_deleted"
 _BUCKET = "_bucket"
+_TASKS_A_BUCKET = 4  # every task writes a file to each bucket that it has rows of
 
 
 def _current(rows: DataFrame) -> DataFrame:
@@ -69,15 +70,20 @@ class MaintainedState:
         return _current(self._rows(self.log.last()))
 
     def exchanged(self, number: int) -> tuple[DataFrame, DataFrame]:
-        """The current rows of the buckets that a commit replaced, before and after it.
+        """The current rows of the keys that a commit changed, before and after it, and all rows of a few other keys.
 
+        A changed key has rows or a marker of one of the commit's periods afterwards.
         To be asked for before the next commit, which may remove the earlier folders.
         """
         after = self.log.read(number)
         before = self.log.read(number - 1) if number else after | {"folders": {}}
         folders = before["folders"], after["folders"]
         touched = [int(b) for b in {**folders[0], **folders[1]} if folders[0].get(b) != folders[1].get(b)]
-        return _current(self._rows(before, touched)), _current(self._rows(after, touched))
+        sides = [self._rows(before, touched), self._rows(after, touched)]
+        if "periods" in after:
+            changed = KeyFilter(sides[1].where(F.col(_SINCE).isin(after["periods"])), self.key)
+            sides = [changed.candidates(rows, self.key) for rows in sides]
+        return _current(sides[0]), _current(sides[1])
 
     def apply(self, feed: DataFrame, deliveries: dict[str, int]) -> bool:
         """Merges change rows of any periods; returns whether anything was new.
@@ -95,16 +101,18 @@ class MaintainedState:
         changes = valid.select(
             *[F.when(~gone, F.col(c)).alias(c) if c != self.key else F.col(c) for c in feed.columns if c not in FEED_COLUMNS],
             F.col(PERIOD).cast("int").alias(_SINCE), gone.alias(_GONE))
-        touched = [r[0] for r in changes.select(self._bucket(record)).distinct().collect()]  # one row for each bucket
+        places = changes.select(self._bucket(record), _SINCE).distinct().collect()  # one row for each bucket and period
+        touched = sorted({r[0] for r in places})
         if not touched:
             self.log.add(record)
             return False
+        record["periods"] = sorted({r[1] for r in places})
         stored, named = self._rows(record, touched), KeyFilter(changes, self.key, feed)
         rows = named.candidates(stored, self.key).unionByName(changes, allowMissingColumns=True)
         last = rows.groupBy(F.col(self.key).alias("_key")).agg(F.max(_SINCE).alias("_last"))
         # Joined on key and period, so both sides are dealt anew and a hot key's rows can be split.
         kept = rows.join(last, F.col(self.key).eqNullSafe(F.col("_key")) & (F.col(_SINCE) == F.col("_last")), "left_semi")
-        self._commit(kept, record, touched, named.others(stored, self.key))
+        self._commit(kept.unionByName(named.others(stored, self.key), allowMissingColumns=True), record, touched)
         return True
 
     def _bucket(self, record: dict) -> Column:
@@ -115,17 +123,16 @@ class MaintainedState:
         paths = [f"{self.root}/{folder}" for b, folder in record["folders"].items() if buckets is None or int(b) in buckets]
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
-    def _commit(self, rows: DataFrame, record: dict, touched, settled: DataFrame | None = None) -> None:
+    def _commit(self, rows: DataFrame, record: dict, touched) -> None:
         """Writes whole buckets and puts the record that names them in force.
 
-        ``settled`` rows come from the buckets themselves, so they are written without being dealt out again.
+        Tasks write to the buckets from where the rows lie, which saves a shuffle of the whole
+        state.  Their number is bounded, or small files would make more tasks with every commit.
         """
         version = f"rows-{(self.log.numbers() or [-1])[-1] + 1:08d}"
-        dealt = rows.withColumn(_BUCKET, self._bucket(record)).hint("rebalance", _BUCKET)
-        if settled is not None:
-            dealt = dealt.unionByName(settled.withColumn(_BUCKET, self._bucket(record)), allowMissingColumns=True)
+        placed = rows.withColumn(_BUCKET, self._bucket(record)).coalesce(_TASKS_A_BUCKET * record["buckets"])
         # A stopped attempt at the same commit is replaced.
-        dealt.write.mode("overwrite").partitionBy(_BUCKET).parquet(f"{self.root}/{version}")
+        placed.write.mode("overwrite").partitionBy(_BUCKET).parquet(f"{self.root}/{version}")
         filled = {e.name.partition("=")[2]: f"{version}/{e.name}" for e in list_folder(self.spark, f"{self.root}/{version}") if e.is_dir}
         before = record["folders"]
         record["folders"] = {b: f for b, f in before.items() if int(b) not in set(touched)} | filled
