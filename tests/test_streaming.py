@@ -198,3 +198,14 @@ def test_the_summary_reads_only_changed_keys_of_a_large_bucket(spark):
     replayer.apply_batch(change_rows(spark, "202502", [("1", "delete", None), ("3", "delete", None)]), 1)  # late for key 1
     before, after = (bag(rows) for rows in replayer.store.exchanged(2))
     assert before - after == Counter({("3", "v"): 1}) and not after - before
+
+
+def test_a_state_is_stored_from_where_its_rows_lie(spark):
+    base = spark.range(0, 4000, 1, 4).selectExpr("cast(id as string) k", "cast(floor(id / 1000) as string) v")
+    replayer = StreamingReplay(base, "t", "k", tempfile.mkdtemp(prefix="tidemark-stored-"), buckets=2)
+    replayer.store.start(base)
+    files = replayer.state().groupBy(F.input_file_name()).agg(F.count_distinct("v").alias("homes")).collect()
+    assert len(files) == 8 and all(r.homes == 1 for r in files)
+    for number in range(3):  # the number of files stays bounded
+        replayer.apply_batch(change_rows(spark, "202502", [(str(k), "update", "new") for k in range(20)]), number)
+    assert len(replayer.state().inputFiles()) <= 2 * 8
