@@ -46,6 +46,16 @@ def test_file_round_trip_keeps_rows_and_types(spark, fmt):
         assert '"rating":null' in text and "2025-01-31 22:00:00" in text
 
 
+def test_json_files_take_a_fraction_of_their_text(spark):
+    df = spark.range(5000).select("id", F.concat(F.lit("call number "), "id").alias("notes"), F.lit(None).cast("double").alias("rating"))
+    path = os.path.join(fresh("sink"), "t.json")
+    write_table(df, path, "json")
+    text = spark.read.text(path).agg(F.sum(F.length("value") + 1)).first()[0]
+    stored = sum(os.path.getsize(os.path.join(path, f)) for f in os.listdir(path) if f.startswith("part-"))
+    assert stored < text / 3
+    assert sorted(read_table(spark, path, "json", df.schema).collect()) == sorted(df.collect())
+
+
 def test_unknown_format_is_rejected_before_work(spark):
     with pytest.raises(ValueError):
         run_job(None, fresh("out"), "xml")

@@ -4,7 +4,8 @@
   breaks (quoted fields); null is an empty field; times are
   ``YYYY-MM-DD HH:MM:SS`` without zone.
 * JSON: one object per row (JSON Lines), every column present, null as JSON
-  null, times as readable text.
+  null, times as readable text.  Every object repeats the column names, so the
+  part files are compressed with gzip (``.json.gz``).
 * Parquet: names, order and types as they are.
 
 Each table is a folder of part files written by the executors in parallel;
@@ -55,7 +56,7 @@ def write_table(df: DataFrame, path: str, fmt: str, mode: str = "overwrite") ->
     if fmt == "csv":
         writer.options(**_CSV_OPTIONS).csv(path)
     elif fmt == "json":
-        writer.options(**_JSON_OPTIONS).json(path)
+        writer.options(**_JSON_OPTIONS).json(path, compression="gzip")
     else:
         writer.parquet(path)
 
